@@ -12,8 +12,21 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from marketlake.plans import builds, features, ingest, insights, kpis, quality, reconcile
+from pyspark.sql import functions as F
+
+from marketlake.plans import (
+    builds,
+    evaluation,
+    experiments,
+    features,
+    ingest,
+    insights,
+    kpis,
+    models,
+    preprocess,
+    quality,
+    reconcile,
+)
 from marketlake.plans.layers import Marketplace
 from marketlake.session import work_dir
 from marketlake.sources.warehouse import Warehouse
@@ -295,3 +308,179 @@ def label_rate_by_distance(spark, source_dir):
 
 def label_rate_by_feature(spark, source_dir):
     return insights.label_rate_by_feature(feature_set(spark, source_dir).extended)
+
+
+# ---- models and evaluation -------------------------------------------------------------------
+
+def model_lab(spark: SparkSession, source_dir: str, extended: bool = False) -> experiments.ModelLab:
+    """A lab over the stored base (or extended) feature table of these sources."""
+    wh = warehouse_for(spark, source_dir)
+    name = "extended_features" if extended else "base_features"
+    if wh.exists("features", name):
+        table = wh.read("features", name)
+    else:
+        table = extended_features(spark, source_dir) if extended else base_features(spark, source_dir)
+    return experiments.ModelLab(table, wh, tag="extended" if extended else "base")
+
+
+def _formula_scored(rows: DataFrame) -> DataFrame:
+    """Scored rows whose score is the delivery delay itself (a model-free reference score)."""
+    return rows.select("order_id", "label", F.col("delivery_delay_days").cast("double").alias("score"))
+
+
+def temporal_split(spark, source_dir):
+    return model_lab(spark, source_dir).features.select("order_id", "split")
+
+
+def validation_tail(spark, source_dir):
+    return preprocess.validation_tail(model_lab(spark, source_dir).train).select("order_id", "position", "role")
+
+
+def expanding_folds(spark, source_dir):
+    return preprocess.expanding_folds(model_lab(spark, source_dir).train).select("fold", "order_id", "role")
+
+
+def _fitted_prep(lab):
+    return preprocess.Preprocessor().fit(lab.train)
+
+
+def impute_features(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    prep = _fitted_prep(lab)
+    cols = list(features.NUMERIC_FEATURES) + list(features.CATEGORICAL_FEATURES)
+    return prep.impute(lab.features).select("order_id", *cols)
+
+
+def standardize_features(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    prep = _fitted_prep(lab)
+    return prep.standardize(prep.impute(lab.features)).select("order_id", *features.NUMERIC_FEATURES)
+
+
+def one_hot_categories(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    prep = _fitted_prep(lab)
+    slots = prep.slot_columns(prep.impute(lab.features))
+    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"slot_{c}").alias("slot"))
+                        for c in features.CATEGORICAL_FEATURES])
+    return slots.select("order_id", F.inline(entries))
+
+
+def balanced_weights(spark, source_dir):
+    return preprocess.balanced_weights(model_lab(spark, source_dir).train).select("order_id", "label", "weight")
+
+
+def fit_logistic(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    return lab.test_scores(lab.stored_model("logistic_regression", lambda: models.fit_logistic(lab.train)))
+
+
+def fit_boosted_trees(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    return lab.test_scores(lab.final_model())
+
+
+def fit_random_forest(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    return lab.test_scores(lab.stored_model("random_forest", lambda: models.fit_random_forest(lab.train)))
+
+
+def random_search(spark, source_dir):
+    table, _ = experiments.random_search(model_lab(spark, source_dir))
+    return table
+
+
+def score_orders(spark, source_dir):
+    return experiments.score_orders(model_lab(spark, source_dir))
+
+
+def roc_auc(spark, source_dir):
+    return evaluation.roc_auc(_formula_scored(model_lab(spark, source_dir).test))
+
+
+def average_precision(spark, source_dir):
+    return evaluation.average_precision(_formula_scored(model_lab(spark, source_dir).test))
+
+
+def pr_curve(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    tail = preprocess.validation_tail(lab.train).where(F.col("role") == "validate")
+    return evaluation.pr_curve(_formula_scored(tail))
+
+
+def best_f1_threshold(spark, source_dir):
+    return evaluation.best_f1_threshold(pr_curve(spark, source_dir))
+
+
+def threshold_metrics(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    chosen = best_f1_threshold(spark, source_dir).select("threshold").scalar()
+    return evaluation.threshold_metrics(_formula_scored(lab.test), [evaluation.DEFAULT_THRESHOLD, chosen])
+
+
+def confusion_matrix(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    chosen = best_f1_threshold(spark, source_dir).select("threshold").scalar()
+    return evaluation.confusion_matrix(_formula_scored(lab.test), [evaluation.DEFAULT_THRESHOLD, chosen])
+
+
+def bad_review_model(spark, source_dir):
+    return experiments.bad_review_model(model_lab(spark, source_dir), spark)
+
+
+def compare_models(spark, source_dir):
+    lab = model_lab(spark, source_dir)
+    if not lab.warehouse.exists("scores", "base_models"):
+        experiments.bad_review_model(lab, spark).collect()
+    return experiments.compare_models(lab.warehouse.read("scores", "base_models"))
+
+
+def permutation_importance(spark, source_dir):
+    return experiments.permutation_importance(model_lab(spark, source_dir))
+
+
+def feature_ablation(spark, source_dir):
+    return experiments.feature_ablation(model_lab(spark, source_dir, extended=True), spark)
+
+
+def bootstrap_gain(spark, source_dir):
+    return experiments.bootstrap_study(model_lab(spark, source_dir, extended=True))
+
+
+def operating_points(spark, source_dir):
+    return experiments.operating_points(model_lab(spark, source_dir, extended=True))
+
+
+def run_history(spark, source_dir):
+    """The run history, after making sure both modelling jobs have recorded their runs."""
+    wh = warehouse_for(spark, source_dir)
+    history = experiments.read_run_history(spark, wh)
+    names = {r[0] for r in history.select("run_name").distinct().collect()}
+    if not any(n.startswith("bad_review_model/") for n in names):
+        bad_review_model(spark, source_dir).collect()
+    if not any(n.startswith("feature_ablation/") for n in names):
+        feature_ablation(spark, source_dir).collect()
+    return experiments.read_run_history(spark, wh)
+
+
+def feature_ablation_study(spark, source_dir):
+    """Extended features with grain and leakage guards, ablation, bootstrap and operating points."""
+    fs = feature_set(spark, source_dir)
+    wh = warehouse_for(spark, source_dir)
+    base = wh.overwrite(fs.base, "features", "base_features")
+    fs.use("base", base)
+    extended = wh.overwrite(fs.extended, "features", "extended_features")
+    grain = features.check_feature_grain(base, extended).first()
+    if not grain["passed"]:
+        raise RuntimeError(f"feature grain changed: {grain.asDict()}")
+    leak = features.check_no_leakage(extended, fs.m.clean_order_lines, fs.m.clean_reviews,
+                                     fs.m.clean_orders).first()
+    if leak["violations"]:
+        raise RuntimeError(f"history leaks future reviews: {leak.asDict()}")
+    lab = experiments.ModelLab(extended, wh, tag="extended")
+    ablation = experiments.feature_ablation(lab, spark)
+    gains = experiments.bootstrap_study(lab).withColumnRenamed("candidate", "feature_set")
+    points = experiments.operating_points(lab).withColumnRenamed("precision", "op_precision").withColumnRenamed(
+        "recall", "op_recall")
+    return (ablation.join(gains.select("feature_set", "mean_gain", "lower", "upper", "robust"), "feature_set", "left")
+            .join(points, "feature_set", "left"))
