@@ -484,3 +484,52 @@ def feature_ablation_study(spark, source_dir):
         "recall", "op_recall")
     return (ablation.join(gains.select("feature_set", "mean_gain", "lower", "upper", "robust"), "feature_set", "left")
             .join(points, "feature_set", "left"))
+
+
+# ---- streaming and the scheduled refresh -------------------------------------------------------
+
+def stream_raw_orders(spark, source_dir):
+    """Stream the order landings into the raw orders table (restartable, exactly once)."""
+    from marketlake.streaming import stream_raw_orders as run_stream
+
+    wh = warehouse_for(spark, source_dir)
+    return run_stream(spark, source_dir, wh.path("raw_stream", "shop_orders"),
+                      wh.path("_checkpoints", "raw_orders"), file_pattern="shop_orders*.parquet")
+
+
+def refresh_marketplace(spark, source_dir):
+    """Ingest, clean, star schema and gate; models and insights only after a passed gate."""
+    from marketlake.plans import refresh
+
+    wh = warehouse_for(spark, source_dir)
+
+    def clean():
+        raw = ingest.read_raw(wh)
+        return builds.build_clean_layer(spark, raw, wh)
+
+    def star():
+        return builds.build_star_schema(spark, builds.read_clean(spark, wh), wh)
+
+    def gate():
+        m = builds.read_star(spark, wh)
+        return quality.run_gate(spark, quality.marketplace_checks(m), wh)
+
+    def models_job():
+        m = builds.read_star(spark, wh)
+        fs = features.FeatureSet(m, ingest.read_raw(wh)["shop_orders"])
+        base = wh.overwrite(fs.base, "features", "base_features")
+        return experiments.bad_review_model(experiments.ModelLab(base, wh), spark)
+
+    def insights_job():
+        return insights.build_insight_datasets(builds.read_star(spark, wh), wh)
+
+    tasks = [
+        ("ingest_raw_layer", lambda: ingest.ingest_raw_layer(spark, source_dir, wh)),
+        ("build_clean_layer", clean),
+        ("build_star_schema", star),
+        ("quality_gate", gate),
+        ("bad_review_model", models_job),
+        ("feature_ablation_study", lambda: feature_ablation_study(spark, source_dir)),
+        ("insight_datasets", insights_job),
+    ]
+    return refresh.run_tasks(spark, tasks, wh, refresh.sources_fingerprint(spark, source_dir))

@@ -273,7 +273,8 @@ def permutation_importance(lab: ModelLab, sample: int = PERMUTATION_SAMPLE,
     scored = fitted.score(permuted, keep=("feature", "repeat", "order_id", "label"))
     shuffled = ev.ranking_metrics(scored, ["feature", "repeat"]).select("feature", "repeat", "average_precision")
     baseline = ev.average_precision(fitted.score(rows)).scalar()
-    drops = shuffled.groupBy("feature").agg(F.avg(baseline - F.col("average_precision")).alias("importance"))
+    drops = (shuffled.withColumn("drop", baseline - F.col("average_precision"))
+             .groupBy("feature").agg(F.avg("drop").alias("importance")))
     order = Window.orderBy(F.col("importance").desc(), F.col("feature"))  # 15 rows
     return drops.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "importance").where(
         F.col("rank") <= top)
