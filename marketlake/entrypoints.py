@@ -38,8 +38,35 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, work_dir(spark, f"warehouse-{tag}"))
 
 
+def _stage_layer(spark: SparkSession, source_dir: str):
+    """Store and fetch derived tables under a fingerprint of the landing files.
+
+    Reports build on stored layers instead of re-deriving them from the raw
+    landings in every plan; new or changed landing files give a new
+    fingerprint, so stored tables are never stale.
+    """
+    from marketlake.plans.refresh import sources_fingerprint
+
+    wh = warehouse_for(spark, source_dir)
+    layer = f"layers/{sources_fingerprint(spark, source_dir)}"
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        if wh.exists(layer, name):
+            return wh.read(layer, name)
+        return wh.overwrite(df, layer, name)
+
+    return stage
+
+
 def marketplace(spark: SparkSession, source_dir: str) -> Marketplace:
-    return Marketplace.from_landing(spark, source_dir)
+    """The clean layer and star schema of these landings, stored once and then reused."""
+    from marketlake.plans.layers import CLEAN_NAMES, STAR_NAMES
+
+    m = Marketplace.from_landing(spark, source_dir)
+    stage = _stage_layer(spark, source_dir)
+    for name in CLEAN_NAMES + STAR_NAMES:
+        m.__dict__[name] = stage(name, m.table(name))
+    return m
 
 
 # ---- raw, clean and star layers -------------------------------------------------------------
@@ -234,8 +261,12 @@ def insight_datasets(spark, source_dir):
 # ---- features ---------------------------------------------------------------------------------
 
 def feature_set(spark: SparkSession, source_dir: str) -> features.FeatureSet:
+    """Feature tables of these landings; the shared ones are stored once and reused."""
     m = marketplace(spark, source_dir)
-    return features.FeatureSet(m, m.raw["shop_orders"])
+    stage = _stage_layer(spark, source_dir)
+    shared = {"base", "main", "timeline", "extended"}
+    return features.FeatureSet(m, m.raw["shop_orders"],
+                               stage=lambda name, df: stage(f"features_{name}", df) if name in shared else df)
 
 
 def main_item(spark, source_dir):

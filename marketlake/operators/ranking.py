@@ -1,10 +1,17 @@
 """Global order statistics without a single-partition window.
 
 A window with no ``partitionBy`` moves every row into one task. These
-operators instead range-partition the rows on the ordering, number or sum
-them inside each range, and add the totals of all earlier ranges, which
-come from a tiny per-range aggregate. Range boundaries only affect balance,
-so results are exact.
+operators instead cut the ordering into ranges with fixed boundaries
+(approximate quantiles of the leading sort column, collected once as
+literals), number or sum the rows inside each range with a window
+partitioned by range, and add the totals of all earlier ranges from a tiny
+per-range aggregate. Because a row's range is a pure function of its
+values, every re-evaluation assigns the same range; boundaries only affect
+balance, so results are exact.
+
+Orderings are lists whose items are a column name or Column (ascending) or
+a ``(column, "desc")`` pair. The leading column must be numeric, a date or
+a timestamp, and the full ordering should be total (end with a unique key).
 """
 
 from __future__ import annotations
@@ -14,88 +21,81 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+MAX_RANGES = 512
 
 
-def _cols(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+def _spec(order) -> list[tuple[Column, bool]]:
+    spec = []
+    for item in order:
+        if isinstance(item, tuple):
+            c, direction = item
+            spec.append((F.col(c) if isinstance(c, str) else c, direction == "desc"))
+        else:
+            spec.append((F.col(item) if isinstance(item, str) else item, False))
+    return spec
 
 
-def _ranged(df: DataFrame, order: Sequence[str | Column], num_ranges: int | None) -> DataFrame:
-    cols = _cols(order)
-    ranged = df.repartitionByRange(num_ranges, *cols) if num_ranges else df.repartitionByRange(*cols)
-    return ranged.sortWithinPartitions(*cols).withColumn("__mid", F.monotonically_increasing_id())
+def _sort(spec) -> list[Column]:
+    return [c.desc() if d else c.asc() for c, d in spec]
 
 
-def with_position(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    name: str = "position",
-    num_ranges: int | None = None,
-) -> DataFrame:
-    """Add a 1-based global row position in ``order`` (make it a total order).
-
-    After the range shuffle and an in-partition sort, the monotonic id holds
-    the range number in its high bits and the row index in the low ones, so
-    only the per-range row counts need to be aggregated and broadcast; their
-    number is the number of ranges, not the number of rows.
-    """
-    ranged = _ranged(df, order, num_ranges).withColumns({
-        "__rng": F.shiftright("__mid", _LOCAL_BITS),
-        "__idx": F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    })
-    sizes = ranged.groupBy("__rng").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__rng",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__rng").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("__off"),
-    )
-    out = ranged.join(F.broadcast(offsets), "__rng")
-    return out.withColumn(name, F.col("__off") + F.col("__idx") + 1).drop("__mid", "__rng", "__idx", "__off")
-
-
-def with_running_total(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    measure: str | Column,
-    name: str,
-    num_ranges: int | None = None,
-) -> DataFrame:
-    """Add the running sum of ``measure`` in ``order`` (inclusive of the row)."""
-    return with_running_totals(df, order, {name: measure}, num_ranges)
+def _with_range(df: DataFrame, spec, num_ranges: int | None) -> DataFrame:
+    """Add ``__rng``: the range of the row's leading sort value, monotone in the ordering."""
+    first, desc = spec[0]
+    parts = num_ranges or min(MAX_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bounds = []
+    if parts > 1:
+        probs = [i / parts for i in range(1, parts)]
+        found = df.select(F.percentile_approx(first, probs, 10000)).first()[0]
+        bounds = sorted(set(b for b in (found or []) if b is not None))
+    below = F.lit(0)
+    for b in bounds:
+        below = below + F.when(first > F.lit(b), 1).otherwise(0)
+    rng = (F.lit(len(bounds)) - below) if desc else below
+    return df.withColumn("__rng", rng)
 
 
 def with_running_totals(
     df: DataFrame,
-    order: Sequence[str | Column],
+    order: Sequence,
     sums: dict[str, str | Column],
     num_ranges: int | None = None,
 ) -> DataFrame:
-    """Add several running sums in ``order`` at once (each inclusive of the row).
+    """Add running sums in ``order`` (each inclusive of the row).
 
-    A running count of ``F.lit(1)`` in a total order is the row's rank.
-    Inside each range the sums are windowed over that range alone; the sums
-    of all earlier ranges come from a per-range aggregate whose size is the
-    number of ranges.
+    A running sum of ``F.lit(1)`` in a total order is the row's position.
     """
-    cols = _cols(order)
+    spec = _spec(order)
     exprs = {n: (F.col(m) if isinstance(m, str) else m) for n, m in sums.items()}
-    staged = df.withColumns({f"__m_{n}": e for n, e in exprs.items()})
-    ranged = _ranged(staged, order, num_ranges).withColumn("__rng", F.shiftright("__mid", _LOCAL_BITS))
-    per_range = ranged.groupBy("__rng").agg(*[F.sum(f"__m_{n}").alias(f"__s_{n}") for n in exprs])
-    earlier = Window.orderBy("__rng").rowsBetween(Window.unboundedPreceding, -1)
+    staged = _with_range(df.withColumns({f"__m_{n}": e for n, e in exprs.items()}), spec, num_ranges)
+    per_range = staged.groupBy("__rng").agg(*[F.sum(f"__m_{n}").alias(f"__s_{n}") for n in exprs])
+    earlier = Window.orderBy("__rng").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     offsets = per_range.select("__rng", *[F.sum(f"__s_{n}").over(earlier).alias(f"__o_{n}") for n in exprs])
-    within = Window.partitionBy("__rng").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({f"__l_{n}": F.sum(f"__m_{n}").over(within) for n in exprs})
+    within = Window.partitionBy("__rng").orderBy(*_sort(spec)).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.withColumns({f"__l_{n}": F.sum(f"__m_{n}").over(within) for n in exprs})
+    # offsets has one row per range (at most MAX_RANGES): a proven broadcast bound
     out = local.join(F.broadcast(offsets), "__rng")
     out = out.withColumns({
         n: F.col(f"__l_{n}") + F.coalesce(F.col(f"__o_{n}"), F.lit(0).cast(local.schema[f"__l_{n}"].dataType))
         for n in exprs
     })
-    helper = ["__mid", "__rng"] + [f"__{k}_{n}" for n in exprs for k in ("m", "l", "o")]
+    helper = ["__rng"] + [f"__{k}_{n}" for n in exprs for k in ("m", "l", "o")]
     return out.drop(*helper)
 
 
+def with_running_total(df: DataFrame, order: Sequence, measure: str | Column, name: str,
+                       num_ranges: int | None = None) -> DataFrame:
+    """Add the running sum of ``measure`` in ``order`` (inclusive of the row)."""
+    return with_running_totals(df, order, {name: measure}, num_ranges)
+
+
+def with_position(df: DataFrame, order: Sequence, name: str = "position",
+                  num_ranges: int | None = None) -> DataFrame:
+    """Add a 1-based global row position in ``order`` (make the ordering total)."""
+    out = with_running_totals(df, order, {name: F.lit(1).cast("long")}, num_ranges)
+    return out
+
+
 def rank_buckets(
     df: DataFrame,
     value: str,
@@ -110,7 +110,7 @@ def rank_buckets(
     once, so no join is needed to attach it.
     """
     present = df.where(F.col(value).isNotNull())
-    ranked = with_position(present, [F.col(value)] + [F.col(t) for t in tiebreak], name="__r")
+    ranked = with_position(present, [value, *tiebreak], name="__r")
     n = present.agg(F.count(F.lit(1))).scalar()
     bucket = F.greatest(F.lit(1), F.ceil(F.try_divide(F.lit(q) * (F.col("__r") - 1), n - 1)))
     return ranked.withColumn(name, F.coalesce(bucket, F.lit(1)).cast("int")).drop("__r")

@@ -32,7 +32,7 @@ def _descending_cumulative(counts: DataFrame, groups: Sequence[str]) -> DataFram
         w = (Window.partitionBy(*groups).orderBy(F.col("score").desc())
              .rowsBetween(Window.unboundedPreceding, 0))
         return counts.withColumns({"cum_pos": F.sum("pos").over(w), "cum_neg": F.sum("neg").over(w)})
-    return with_running_totals(counts, [F.col("score").desc()], {"cum_pos": "pos", "cum_neg": "neg"})
+    return with_running_totals(counts, [("score", "desc")], {"cum_pos": "pos", "cum_neg": "neg"})
 
 
 def ranking_metrics(scored: DataFrame, groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -149,7 +149,7 @@ def bootstrap_gain(scores: DataFrame, base: str, candidates: Sequence[str], reps
     from marketlake.operators import with_position
 
     rows = scores.where(F.col("model") == base).select("order_id")
-    numbered = with_position(rows, ["order_id"], "pos")
+    numbered = with_position(rows, [F.xxhash64("order_id"), "order_id"], "pos")
     n = rows.agg(F.count(F.lit(1))).scalar()
     spark = scores.sparkSession
     draws = spark.range(reps).select(F.col("id").cast("int").alias("replicate"),

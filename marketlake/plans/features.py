@@ -202,15 +202,17 @@ def product_attributes(base: DataFrame, main: DataFrame, dim_product: DataFrame)
 class FeatureSet:
     """All feature tables of one marketplace model, built lazily and shared."""
 
-    def __init__(self, m, raw_orders: DataFrame, cutoff: str = PRIOR_CUTOFF):
+    def __init__(self, m, raw_orders: DataFrame, cutoff: str = PRIOR_CUTOFF, stage=None):
         self.m = m
         self.raw_orders = raw_orders
         self.cutoff = cutoff
+        self.stage = stage  # optional (name, DataFrame) -> stored DataFrame, to cut lineage
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            self._cache[name] = self.stage(name, df) if self.stage else df
         return self._cache[name]
 
     @property

@@ -134,7 +134,7 @@ def seller_pareto(kpi_sellers: DataFrame) -> DataFrame:
     kept = kpi_sellers.where(F.col("gmv") > 0).select("seller_id", "state", "gmv")
     n = kept.agg(F.count(F.lit(1))).scalar()
     total = kept.agg(F.sum("gmv")).scalar()
-    ranked = with_running_totals(kept, [F.col("gmv").desc(), F.col("seller_id"), F.col("state")],
+    ranked = with_running_totals(kept, [("gmv", "desc"), "seller_id", "state"],
                                  {"rank": F.lit(1).cast("long"), "cum_gmv": F.col("gmv")})
     return ranked.select(
         "seller_id", "state", F.col("rank").cast("bigint").alias("rank"),

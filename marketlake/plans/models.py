@@ -88,7 +88,7 @@ def fit_boosted_trees(train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
         extra = {"validationIndicatorCol": "is_holdout"}
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
                         stepSize=learning_rate, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows,
-                        maxBins=64, seed=seed, cacheNodeIds=True, **extra)
+                        maxBins=64, seed=seed, cacheNodeIds=True, validationTol=1e-7, **extra)
     params = {"rounds": rounds, "learning_rate": learning_rate, "min_leaf_rows": min_leaf_rows,
               "max_depth": max_depth, "seed": seed}
     return FittedModel(name, prep, gbt.fit(rows.cache()), params)

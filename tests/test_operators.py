@@ -39,7 +39,7 @@ def test_positions_and_running_totals_match_a_sort(spark):
     pos = with_position(df, ["g", "id"], "p", num_ranges=5).collect()
     expect = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert {r.id: r.p for r in pos} == expect
-    run = with_running_totals(df, [F.col("g").desc(), F.col("id")], {"cum": "v", "rank": F.lit(1)}, 4).collect()
+    run = with_running_totals(df, [("g", "desc"), "id"], {"cum": "v", "rank": F.lit(1)}, 4).collect()
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     cum, want = 0.0, {}
     for i, r in enumerate(ordered):
@@ -85,3 +85,13 @@ def test_history_is_strictly_before_and_matches_brute_force(spark):
     for pid, k, t in probes:
         before = [e for e in events if e[0] == k and e[1] < t]
         assert got[pid] == (len(before), sum(e[2] for e in before))
+
+
+def test_positions_survive_caching_and_reuse(spark):
+    rnd = random.Random(9)
+    rows = [(i, rnd.randint(0, 50)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, d int").repartition(5)
+    cached = with_position(df, ["d", "id"], "p").cache()
+    assert sorted(r.p for r in cached.collect()) == list(range(1, 401))
+    assert cached.where(F.col("p") > 200).count() == 200
+    cached.unpersist()
