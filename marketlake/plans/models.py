@@ -137,6 +137,13 @@ def leaves_to_depth(leaves: int) -> int:
     return min(6, max(4, math.ceil(math.log2(leaves))))
 
 
+def _session():
+    """The session of this thread, else the process's default session (fits run in worker threads)."""
+    from pyspark.sql import SparkSession
+
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def save_model(fitted: FittedModel, path: str) -> None:
     """Store a fitted model (statistics as JSON, MLlib stages in their own format)."""
     import json
@@ -152,9 +159,7 @@ def save_model(fitted: FittedModel, path: str) -> None:
         "medians": fitted.prep.medians, "modes": fitted.prep.modes, "means": fitted.prep.means,
         "sds": fitted.prep.sds, "slots": fitted.prep.slots,
     }
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         f"{path}/meta")
 
@@ -169,11 +174,9 @@ def load_model(path: str) -> FittedModel:
         RandomForestClassificationModel,
     )
     from pyspark.ml.feature import OneHotEncoderModel, StringIndexerModel
-    from pyspark.sql import SparkSession
-
     from marketlake.plans.preprocess import FittedPreprocessor
 
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     kinds = {"GBTClassificationModel": GBTClassificationModel,
              "LogisticRegressionModel": LogisticRegressionModel,
