@@ -60,13 +60,7 @@ def _stage_layer(spark: SparkSession, source_dir: str):
 
 def marketplace(spark: SparkSession, source_dir: str) -> Marketplace:
     """The clean layer and star schema of these landings, stored once and then reused."""
-    from marketlake.plans.layers import CLEAN_NAMES, STAR_NAMES
-
-    m = Marketplace.from_landing(spark, source_dir)
-    stage = _stage_layer(spark, source_dir)
-    for name in CLEAN_NAMES + STAR_NAMES:
-        m.__dict__[name] = stage(name, m.table(name))
-    return m
+    return Marketplace.from_landing(spark, source_dir, stage=_stage_layer(spark, source_dir))
 
 
 # ---- raw, clean and star layers -------------------------------------------------------------

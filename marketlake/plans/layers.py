@@ -15,85 +15,101 @@ from marketlake.plans import cleaning, kpis, star
 from marketlake.sources.landing import read_all_landing
 
 
+def layer(build):
+    """A lazily built table of the model, passed through the model's ``stage`` hook if it has one."""
+    def get(self) -> DataFrame:
+        df = build(self)
+        return self.stage(build.__name__, df) if self.stage else df
+
+    get.__name__ = build.__name__
+    get.__doc__ = build.__doc__
+    return cached_property(get)
+
+
 class Marketplace:
-    """The clean layer and star schema over one set of raw tables."""
+    """The clean layer and star schema over one set of raw tables.
+
+    ``stage`` optionally stores a table the first time it is needed and
+    returns the stored copy, so later tables build on stored ones.
+    """
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], stage=None):
         self.spark = spark
         self.raw = raw
+        self.stage = stage
 
     @classmethod
-    def from_landing(cls, spark: SparkSession, base: str) -> "Marketplace":
-        return cls(spark, read_all_landing(spark, base))
+    def from_landing(cls, spark: SparkSession, base: str, stage=None) -> "Marketplace":
+        return cls(spark, read_all_landing(spark, base), stage)
 
     # clean layer
-    @cached_property
+    @layer
     def clean_orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw["shop_orders"])
 
-    @cached_property
+    @layer
     def clean_buyers(self) -> DataFrame:
         return cleaning.clean_buyers(self.raw["buyers"])
 
-    @cached_property
+    @layer
     def clean_merchants(self) -> DataFrame:
         return cleaning.clean_merchants(self.raw["merchants"])
 
-    @cached_property
+    @layer
     def clean_order_lines(self) -> DataFrame:
         return cleaning.clean_order_lines(self.raw["order_lines"])
 
-    @cached_property
+    @layer
     def clean_payments(self) -> DataFrame:
         return cleaning.clean_payments(self.raw["order_payments"])
 
-    @cached_property
+    @layer
     def clean_reviews(self) -> DataFrame:
         return cleaning.clean_reviews(self.raw["order_reviews"])
 
-    @cached_property
+    @layer
     def clean_products(self) -> DataFrame:
         return cleaning.clean_products(self.raw["products"], self.raw["category_names"])
 
-    @cached_property
+    @layer
     def geo_centroids(self) -> DataFrame:
         return cleaning.geo_centroids(self.raw["geo_points"])
 
     # star schema
-    @cached_property
+    @layer
     def dim_date(self) -> DataFrame:
         return star.dim_date(self.spark)
 
-    @cached_property
+    @layer
     def dim_customer(self) -> DataFrame:
         return star.dim_customer(self.clean_buyers, self.clean_orders, self.geo_centroids)
 
-    @cached_property
+    @layer
     def dim_seller(self) -> DataFrame:
         return star.dim_seller(self.clean_merchants, self.geo_centroids)
 
-    @cached_property
+    @layer
     def dim_product(self) -> DataFrame:
         return star.dim_product(self.clean_products)
 
-    @cached_property
+    @layer
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.clean_order_lines, self.clean_orders, self.clean_buyers)
 
-    @cached_property
+    @layer
     def fact_orders(self) -> DataFrame:
         return star.fact_orders(self.clean_orders, self.clean_buyers, self.clean_order_lines,
                                 self.clean_payments, self.clean_reviews)
 
-    @cached_property
+    @layer
     def fact_payments(self) -> DataFrame:
         return star.fact_payments(self.clean_payments, self.clean_orders, self.clean_buyers)
 
-    @cached_property
+    @layer
     def kpi_monthly(self) -> DataFrame:
         return kpis.kpi_monthly(self.fact_orders)
 
-    @cached_property
+    @layer
     def kpi_sellers(self) -> DataFrame:
         return kpis.kpi_sellers(self.fact_sales, self.fact_orders, self.dim_seller)
 
