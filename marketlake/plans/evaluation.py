@@ -150,11 +150,15 @@ def bootstrap_gain(scores: DataFrame, base: str, candidates: Sequence[str], reps
 
     rows = scores.where(F.col("model") == base).select("order_id")
     numbered = with_position(rows, [F.xxhash64("order_id"), "order_id"], "pos")
-    n = rows.agg(F.count(F.lit(1))).scalar()
+    n = rows.count()  # one number; sizes the draw table below
     spark = scores.sparkSession
-    draws = spark.range(reps).select(F.col("id").cast("int").alias("replicate"),
-                                     F.explode(F.sequence(F.lit(1), n)).alias("draw"))
-    draws = draws.select("replicate", (F.pmod(F.xxhash64(F.lit(seed), "replicate", "draw"), n) + 1).alias("pos"))
+    if n == 0:
+        return spark.createDataFrame([], "candidate string, full_gain double, mean_gain double, lower double, "
+                                         "upper double, robust boolean")
+    # reps * n draws spread over all cores: draw id -> (replicate, hashed position)
+    draws = spark.range(reps * n, numPartitions=max(1, spark.sparkContext.defaultParallelism)).select(
+        (F.col("id") / F.lit(n)).cast("int").alias("replicate"),
+        (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n)) + 1).alias("pos"))
     weights = draws.groupBy("replicate", "pos").agg(F.count(F.lit(1)).alias("w"))
     weights = weights.join(numbered, "pos").select("replicate", "order_id", "w")
     models = [base, *candidates]
