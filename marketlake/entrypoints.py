@@ -50,10 +50,10 @@ def _stage_layer(spark: SparkSession, source_dir: str):
     wh = warehouse_for(spark, source_dir)
     layer = f"layers/{sources_fingerprint(spark, source_dir)}"
 
-    def stage(name: str, df: DataFrame) -> DataFrame:
+    def stage(name: str, build) -> DataFrame:
         if wh.exists(layer, name):
             return wh.read(layer, name)
-        return wh.overwrite(df, layer, name)
+        return wh.overwrite(build(), layer, name)
 
     return stage
 
@@ -260,7 +260,8 @@ def feature_set(spark: SparkSession, source_dir: str) -> features.FeatureSet:
     stage = _stage_layer(spark, source_dir)
     shared = {"base", "main", "timeline", "extended"}
     return features.FeatureSet(m, m.raw["shop_orders"],
-                               stage=lambda name, df: stage(f"features_{name}", df) if name in shared else df)
+                               stage=lambda name, build: stage(f"features_{name}", build) if name in shared
+                               else build())
 
 
 def main_item(spark, source_dir):

@@ -206,13 +206,12 @@ class FeatureSet:
         self.m = m
         self.raw_orders = raw_orders
         self.cutoff = cutoff
-        self.stage = stage  # optional (name, DataFrame) -> stored DataFrame, to cut lineage
+        self.stage = stage  # optional (name, build) -> stored DataFrame, to cut lineage
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
         if name not in self._cache:
-            df = build()
-            self._cache[name] = self.stage(name, df) if self.stage else df
+            self._cache[name] = self.stage(name, build) if self.stage else build()
         return self._cache[name]
 
     @property

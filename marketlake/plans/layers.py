@@ -18,8 +18,9 @@ from marketlake.sources.landing import read_all_landing
 def layer(build):
     """A lazily built table of the model, passed through the model's ``stage`` hook if it has one."""
     def get(self) -> DataFrame:
-        df = build(self)
-        return self.stage(build.__name__, df) if self.stage else df
+        if self.stage:
+            return self.stage(build.__name__, lambda: build(self))
+        return build(self)
 
     get.__name__ = build.__name__
     get.__doc__ = build.__doc__
@@ -29,8 +30,9 @@ def layer(build):
 class Marketplace:
     """The clean layer and star schema over one set of raw tables.
 
-    ``stage`` optionally stores a table the first time it is needed and
-    returns the stored copy, so later tables build on stored ones.
+    ``stage(name, build)`` optionally returns a stored copy of a table,
+    calling ``build`` only when none is stored yet, so later tables build on
+    stored ones and a stored table never re-plans its inputs.
     """
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], stage=None):

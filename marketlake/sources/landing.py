@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,29 @@ def read_landing(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(landing_path(base, name))
 
 
-def read_all_landing(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """All nine landing tables, keyed by name (lazy scans)."""
-    return {name: read_landing(spark, base, name) for name in LANDING_TABLES}
+class LandingTables(Mapping):
+    """The landing tables by name; each is opened on first use only."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark, self.base, self._open = spark, base, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in LANDING_TABLES:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = read_landing(self.spark, self.base, name)
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(LANDING_TABLES)
+
+    def __len__(self) -> int:
+        return len(LANDING_TABLES)
+
+
+def read_all_landing(spark: SparkSession, base: str) -> LandingTables:
+    """All nine landing tables, keyed by name, opened lazily."""
+    return LandingTables(spark, base)
 
 
 def csv_scan_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
