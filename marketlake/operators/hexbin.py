@@ -15,14 +15,13 @@ def hex_cells(df: DataFrame, x: str, y: str, gridsize: int = 70) -> DataFrame:
     The extent comes from scalar subqueries, evaluated once.
     """
     rows = int(gridsize / 3 ** 0.5)
-    ext = df.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1"))
-    x0 = ext.select("x0").scalar()
-    x1 = ext.select("x1").scalar()
-    y0 = ext.select("y0").scalar()
-    y1 = ext.select("y1").scalar()
-    u = F.lit(float(gridsize)) * (F.col(x) - x0) / (x1 - x0)
-    v = F.lit(float(rows)) * (F.col(y) - y0) / (y1 - y0)
-    staged = df.withColumns({"__u": u, "__v": v})
+    # the extent is one scalar subquery (a struct), projected once and referenced by field
+    extent = df.agg(F.struct(F.min(x).alias("x0"), F.max(x).alias("x1"),
+                             F.min(y).alias("y0"), F.max(y).alias("y1"))).scalar()
+    staged = df.withColumn("__e", extent)
+    u = F.lit(float(gridsize)) * (F.col(x) - F.col("__e.x0")) / (F.col("__e.x1") - F.col("__e.x0"))
+    v = F.lit(float(rows)) * (F.col(y) - F.col("__e.y0")) / (F.col("__e.y1") - F.col("__e.y0"))
+    staged = staged.withColumns({"__u": u, "__v": v}).drop("__e")
     ia, ja = F.round("__u"), F.round("__v")
     ib, jb = F.floor("__u"), F.floor("__v")
     da = F.pow(F.col("__u") - ia, 2) + 3 * F.pow(F.col("__v") - ja, 2)

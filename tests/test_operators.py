@@ -95,3 +95,23 @@ def test_positions_survive_caching_and_reuse(spark):
     assert sorted(r.p for r in cached.collect()) == list(range(1, 401))
     assert cached.where(F.col("p") > 200).count() == 200
     cached.unpersist()
+
+
+def test_hex_cells_match_a_brute_force(spark):
+    import math
+
+    from marketlake.operators import hex_cells
+
+    rnd = random.Random(21)
+    pts = [(i, rnd.uniform(-70, -35), rnd.uniform(-33, 5)) for i in range(300)]
+    df = spark.createDataFrame(pts, "id int, lng double, lat double")
+    got = {r.id: (r.lattice, r.i, r.j) for r in hex_cells(df, "lng", "lat", 70).collect()}
+    x0, x1 = min(p[1] for p in pts), max(p[1] for p in pts)
+    y0, y1 = min(p[2] for p in pts), max(p[2] for p in pts)
+    for i, x, y in pts:
+        u, v = 70 * (x - x0) / (x1 - x0), 40 * (y - y0) / (y1 - y0)
+        ia, ja = math.floor(u + 0.5), math.floor(v + 0.5)
+        da = (u - ia) ** 2 + 3 * (v - ja) ** 2
+        db = (u - math.floor(u) - 0.5) ** 2 + 3 * (v - math.floor(v) - 0.5) ** 2
+        want = ("A", ia, ja) if da < db else ("B", math.floor(u), math.floor(v))
+        assert got[i] == want
