@@ -1,0 +1,2 @@
+-- Every calendar day of the trading years (only the key is needed by the key check).
+SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2018-12-31', INTERVAL 1 DAY)) AS DATE) AS date_key

@@ -62,8 +62,22 @@ DEPENDS = {
     "average_precision": ["base_features"],
     "pr_curve": ["validation_tail", "base_features"],
     "best_f1_threshold": ["pr_curve"],
+    "dim_date": [],
+    "check_star_keys": ["dim_customer", "dim_seller", "dim_product", "dim_date", "fact_sales", "fact_orders"],
+    "extended_features": ["base_features", "seller_history", "seller_tenure", "seller_shipped_late",
+                          "regional_late_rate", "purchase_calendar", "product_attributes"],
+    "check_feature_grain": ["base_features", "extended_features"],
+    "check_no_leakage": ["extended_features", "clean_order_lines", "clean_reviews", "clean_orders"],
+    "label_rate_by_feature": ["extended_features"],
+    "label_rate_by_distance": ["base_features"],
+    "profile_features": ["extended_features"],
+    "threshold_metrics": ["base_features", "best_f1_threshold"],
+    "confusion_matrix": ["base_features", "best_f1_threshold"],
 }
 
+# Upstream-only statements: building blocks that are not reports of their own.
+HELPERS = ("dim_date",)
+
 
 def _text(name: str) -> str:
     with open(os.path.join(HERE, f"{name}.sql"), encoding="utf-8") as fh:
@@ -94,4 +108,4 @@ def statement(name: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    return {name: statement(name) for name in DEPENDS}
+    return {name: statement(name) for name in DEPENDS if name not in HELPERS}
