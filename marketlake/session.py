@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: zone-free business times, AQE for runtime
@@ -18,43 +18,56 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Used only where neither spark-submit nor the caller names a value.
+LOCAL_DEFAULTS = {
+    "spark.master": "local[*]",
+    "spark.app.name": "marketlake",
+    "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": "8",
+}
+
+_local_dirs: dict[str, str] = {}
+
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "8g",
-                  **conf) -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None, **conf) -> SparkSession:
     """Create (or reuse) a session configured for the library.
 
-    On a cluster call this without ``master`` arguments from spark-submit;
-    locally it gives a small session with the UI switched off.
+    Settings given to spark-submit are kept; arguments override them. Run
+    without either, this gives a small local session.
     """
-    builder = SparkSession.builder.master(master).appName("marketlake")
+    submitted = dict(SparkConf().getAll())
     settings = dict(RECOMMENDED_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    settings["spark.ui.enabled"] = "false"
-    settings["spark.driver.memory"] = driver_memory
-    settings.update({k: str(v) for k, v in conf.items()})
-    for key, value in settings.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
+    settings.update({k: v for k, v in LOCAL_DEFAULTS.items()
+                     if "spark.master" not in submitted or k == "spark.app.name"})
+    settings.update(submitted)
+    named = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions,
+             "spark.driver.memory": driver_memory, **conf}
+    settings.update({k: str(v) for k, v in named.items() if v is not None})
+    return SparkSession.builder.config(map=settings).getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder shared by all executors: the session's checkpoint folder.
+    """The folder that the driver and all executors share, named in ``spark.checkpoint.dir``.
 
-    On a cluster ``spark.checkpoint.dir`` names it. When it is unset (a
-    local run or a test) a fresh folder is created and registered, so that
-    checkpoints and tables written by this session land in one place.
+    The configured folder itself is used, so tables, stream progress and
+    histories are found again by later sessions. A local session without the
+    setting gets a temporary folder; a cluster without it is an error, since
+    its machines share no local folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="marketlake-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = _local_dirs.setdefault(sc.applicationId, "") or tempfile.mkdtemp(prefix="marketlake-")
+        _local_dirs[sc.applicationId] = configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A named sub-folder of the shared folder, for tables a job writes."""
-    return os.path.join(shared_dir(spark), name)
+    return f"{shared_dir(spark)}/{name}"
