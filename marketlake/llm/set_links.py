@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.blocks import deal_blocks
 from marketlake.llm.components import forest
 from marketlake.llm.shingles import shingles, text_bytes
 
@@ -103,12 +104,6 @@ def set_links(members: DataFrame, percent: int, size: int = 5) -> DataFrame:
     share = members.groupBy("family").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES),
                    F.lit(1)).cast("int").alias("blocks")).where("blocks > 1")
-    own = F.when(F.col("blocks").isNull(), 0).otherwise(F.pmod(F.xxhash64("item"), "blocks")).cast("int")
-    # block i meets every other block, and rows of one block meet in each of its tasks
-    other = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own"))))
-    dealt = (members.join(share, "family", "left").withColumn("own", own).withColumn("other", other)
-             .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "item", "text"))
+    dealt = deal_blocks(members, "family", "item", share).select("family", "low", "high", "item", "text")
     return (dealt.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
             .mapInArrow(_link(percent, size), "a long, b long"))
