@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from marketlake.llm.scratch import Scratch
 
 
+EDGES_PER_TASK = 500_000
+
+
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(node, smallest node reachable) for every node of these edges that is not itself the smallest."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -36,12 +39,25 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contract(batches):
-    """Replace the edges of each batch by a forest that connects the same nodes."""
+    """Replace a task's edges by forests that connect the same nodes, holding about EDGES_PER_TASK at a time."""
+    held, size = [], 0
     for batch in batches:
-        a, b = (np.asarray(batch.column(i)) for i in (0, 1))
-        if len(a):
-            node, root = forest(a, b)
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(root)], names=["a", "b"])
+        held.append(np.stack([np.asarray(batch.column(i)) for i in (0, 1)]))
+        size += batch.num_rows
+        if size > EDGES_PER_TASK:
+            held = [np.stack(forest(*np.concatenate(held, 1)))]
+            size = held[0].shape[1]
+            if 2 * size > EDGES_PER_TASK:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in held[0]], names=["a", "b"])
+                held, size = [], 0
+    if size:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in forest(*np.concatenate(held, 1))], names=["a", "b"])
+
+
+def _settled(state: DataFrame) -> bool:
+    """Whether every node points at one other at most, which itself points nowhere."""
+    return (state.groupBy("a").count().where("count > 1").isEmpty()
+            and state.join(state.select(F.col("a").alias("b")), "b", "left_semi").isEmpty())
 
 
 def connected_components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
@@ -53,8 +69,15 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
     a, b = edges.columns
     pairs = edges.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a != b")
     state = scratch.save(pairs.mapInArrow(_contract, "a long, b long"), f"{name}-0")
-    done, step = False, 0
-    while not done:
+    step, before, edges_left = 0, None, state.count()
+    # tasks merge their forests while that still halves them; a small graph is solved by this alone
+    while before is None or (before > EDGES_PER_TASK and edges_left < before / 2):
+        tasks, before = max(1, -(-edges_left // EDGES_PER_TASK)), edges_left
+        step += 1
+        state = scratch.save(state.coalesce(tasks).mapInArrow(_contract, "a long, b long"), f"{name}-{step}")
+        scratch.drop(f"{name}-{step - 1}")
+        edges_left = state.count()
+    while not _settled(state):
         # every node points its larger neighbours at its smallest neighbour, then its smaller ones at it
         both = state.union(state.select("b", "a")).toDF("u", "v")
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -67,7 +90,4 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
         step += 1
         state = scratch.save(new, f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
-        # finished when all nodes point at nodes that point nowhere, each at one only
-        done = (state.join(state.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty()
-                and state.groupBy("a").count().where("count > 1").isEmpty())
     return (state.union(state.select("b", "b").distinct())).toDF("node", "component")
