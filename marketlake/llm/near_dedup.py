@@ -109,7 +109,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = (filled.select(F.col("id").alias("item"), "keys").join(first.select("item"), "item", "left_semi")
             .select(F.explode("keys").alias("key"), "item"))
     family = candidate_families(keys, scratch)
-    members = (rows.join(family.withColumnRenamed("item", "id"), "id")
+    # the family table grows with the corpus, so it is never sent to every task, however small it is now
+    members = (rows.hint("merge").join(family.withColumnRenamed("item", "id"), "id")
                .select("family", F.col("id").alias("item"), "text"))
     links = connected_components(set_links(members, percent, size), scratch, "links").toDF("item", "component")
     named = first.join(links, "item", "left").select("set_hash", F.coalesce("component", "item").alias("component"))
