@@ -13,7 +13,7 @@ from marketlake.llm.passage_dedup import repeated_paragraphs
 from marketlake.llm.scratch import Scratch
 from marketlake.llm.sharding import assign_shards
 from marketlake.llm.suffix_dedup import remove_repeated_passages
-from marketlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from marketlake.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 from marketlake.llm.url_filter import judge_urls
 from marketlake.llm.vector_dedup import near_duplicate_vectors
 from marketlake.sources.landing import read_landing
@@ -52,8 +52,8 @@ def _held_out(doc_id: str = "doc_id") -> F.Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The classifier fitted on four fifths of the labelled documents."""
-    known = labels.where(~_held_out()).select("doc_id", F.col("toxic").alias("label")).where("label is not null")
-    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    sample = labelled_sample(docs, labels.where(~_held_out()))
+    return fit_toxicity(Scratch(docs.sparkSession, "toxicity").save(sample, "sample"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 A text's features are the byte n-grams that occur in it, hashed into a table
 of fixed size. Each is scaled by the log ratio of its smoothed document shares
 among toxic and other labelled texts; a logistic regression on the scaled
-features gives the score. The shares are counted over all labelled rows by
-Spark; the regression is fitted on a sample of at most ``max_rows`` of them.
+features gives the score. Both are learnt from a sample of at most ``max_rows``
+labelled texts.
 """
 
 from __future__ import annotations
@@ -107,12 +107,22 @@ def _regress(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: n
     return weight, bias
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 20_000, least_docs: int = 4,
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    label_col: str = "toxic", max_rows: int = 20_000) -> DataFrame:
+    """``label`` and ``text`` of at most ``max_rows`` labelled documents, drawn by a hash of the id.
+
+    The drawn labels are bounded by that number, so they go to the texts and no text is shuffled.
+    """
+    known = labels.select(F.col(id_col), F.col(label_col).alias("label")).where("label in (0, 1)")
+    drawn = known.orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
+    return docs.select(F.col(id_col), F.col(text_col).alias("text")).join(F.broadcast(drawn), id_col).select("label", "text")
+
+
+def fit_toxicity(labelled: DataFrame, max_features: int = 20_000, least_docs: int = 4,
                  least_ratio: float = 1.0, penalty: float = 1e-4) -> ToxicityModel:
     """Fit on ``labelled``: an int ``label`` (1 toxic, 0 not; others are ignored) and a string ``text``.
 
-    ``max_rows`` bounds the sample for the regression, drawn by a hash of the
-    text; ``max_features`` bounds its features to the best attested of those
+    ``max_features`` bounds the features to the best attested of those
     whose log ratio is at least ``least_ratio`` either way in ``least_docs`` texts. Without rows of both labels every
     text scores the share of toxic rows, or 0 without any row.
     """
@@ -132,8 +142,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_features: int
     slots, ratios = chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
     mask = np.zeros(1 << TABLE_BITS, bool)
     mask[slots] = True
-    sample = rows.orderBy(F.xxhash64("text")).limit(max_rows) if n0 + n1 > max_rows else rows
-    seen = sample.mapInArrow(_present(mask), "label int, slots array<int>").toArrow()
+    seen = rows.mapInArrow(_present(mask), "label int, slots array<int>").toArrow()
     lists = seen.column("slots").combine_chunks()
     place = np.zeros(1 << TABLE_BITS, np.int32)
     place[slots] = np.arange(len(slots))
