@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.packing import SPLIT_PATTERN
 
-CACHED_WORDS = 200_000
-CACHED_BYTES = 48
+CACHED_WORDS = 1_000_000
+CACHED_BYTES = 32
 _GROUP = 8
 
 
@@ -66,33 +66,36 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     size = len(word)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    waiting = [-1] * size  # the rank under which the pair beginning here now waits
-    queue = RankQueue()
+    after, before = list(range(1, size + 2)), list(range(-1, size))
+    waiting = [-1] * (size + 1)  # the rank under which the pair beginning here now waits
+    rank_of, queue = ranks.get, RankQueue()
+    push, pop = queue.push, queue.pop
     for i in range(size - 1):
-        rank = ranks.get(word[i: i + 2])
+        rank = rank_of(word[i: i + 2])
         if rank is not None:
             waiting[i] = rank
-            queue.push(rank, i)
+            push(rank, i)
     while queue.top:
-        rank, i = queue.pop()
+        rank, i = pop()
         if waiting[i] != rank:
             continue
         gone = after[i]
-        waiting[gone] = -1
+        waiting[gone] = waiting[i] = -1
         after[i] = end = after[gone]
+        before[end] = i
         if end < size:
-            before[end] = i
-        for left, right in ((before[i], end), (i, after[end] if end < size else -1)):
-            if left >= 0 and right >= 0:
-                new = ranks.get(word[left:right])
-                if new is None:
-                    waiting[left] = -1
-                elif waiting[left] != new:
-                    waiting[left] = new
-                    queue.push(new, left)
-            elif left == i:
-                waiting[i] = -1
+            new = rank_of(word[i: after[end]])
+            if new is not None:
+                waiting[i] = new
+                push(new, i)
+        left = before[i]
+        if left >= 0:
+            new = rank_of(word[left:end])
+            if new is None:
+                waiting[left] = -1
+            elif waiting[left] != new:
+                waiting[left] = new
+                push(new, left)
     ids, i = [], 0
     while i < size:
         ids.append(ranks[word[i: after[i]]])
@@ -149,7 +152,7 @@ def _decode(path: str):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [None if ids is None else b"".join([tokens[i] for i in ids]) for ids in
+                texts = [None if ids is None else b"".join(map(tokens.__getitem__, ids)) for ids in
                          (i.values.to_pylist() if i.is_valid else None for i in part.column(part.num_columns - 1))]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  names=[*part.schema.names, "decoded"])
