@@ -9,7 +9,6 @@ folder, so reruns on the same sources replace the same tables.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +27,15 @@ from marketlake.plans import (
     reconcile,
 )
 from marketlake.plans.layers import Marketplace
+from marketlake.plans.refresh import sources_fingerprint
 from marketlake.session import work_dir
 from marketlake.sources.warehouse import Warehouse
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The table store used for one landing folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
-    return Warehouse(spark, work_dir(spark, f"warehouse-{tag}"))
+    """The table store used for one landing folder, at the version of its files."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    return Warehouse(spark, work_dir(spark, f"warehouse-{tag}"), sources_fingerprint(spark, source_dir))
 
 
 def _stage_layer(spark: SparkSession, source_dir: str):
@@ -45,8 +45,6 @@ def _stage_layer(spark: SparkSession, source_dir: str):
     landings in every plan; new or changed landing files give a new
     fingerprint, so stored tables are never stale.
     """
-    from marketlake.plans.refresh import sources_fingerprint
-
     wh = warehouse_for(spark, source_dir)
     layer = f"layers/{sources_fingerprint(spark, source_dir)}"
 
@@ -88,6 +86,17 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.run_gate(spark, quality.marketplace_checks(m), warehouse_for(spark, source_dir))
 
 
+def check_history(spark, source_dir):
+    """All recorded results of the quality gate, after one run if there are none yet."""
+    wh = warehouse_for(spark, source_dir)
+    if not wh.exists(quality.HISTORY_LAYER, quality.HISTORY_TABLE):
+        try:
+            quality_gate(spark, source_dir)
+        except quality.QualityGateError:
+            pass  # a failed run is history too
+    return wh.read(quality.HISTORY_LAYER, quality.HISTORY_TABLE)
+
+
 def clean_orders(spark, source_dir):
     return marketplace(spark, source_dir).clean_orders
 
@@ -120,6 +129,10 @@ def geo_centroids(spark, source_dir):
     return marketplace(spark, source_dir).geo_centroids
 
 
+def dim_date(spark, source_dir):
+    return marketplace(spark, source_dir).dim_date
+
+
 def dim_customer(spark, source_dir):
     return marketplace(spark, source_dir).dim_customer
 

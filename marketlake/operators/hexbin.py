@@ -12,6 +12,7 @@ def hex_cells(df: DataFrame, x: str, y: str, gridsize: int = 70) -> DataFrame:
     u = gridsize (x - min x) / (max x - min x), v = floor(gridsize / sqrt 3) (y - min y) / extent.
     Lattice A centres sit on integer points, lattice B on half-integer points;
     a point goes to the nearer centre under dx^2 + 3 dy^2, B winning ties.
+    Points that all share a coordinate lie at 0 on that axis.
     The extent comes from scalar subqueries, evaluated once.
     """
     rows = int(gridsize / 3 ** 0.5)
@@ -19,8 +20,10 @@ def hex_cells(df: DataFrame, x: str, y: str, gridsize: int = 70) -> DataFrame:
     extent = df.agg(F.struct(F.min(x).alias("x0"), F.max(x).alias("x1"),
                              F.min(y).alias("y0"), F.max(y).alias("y1"))).scalar()
     staged = df.withColumn("__e", extent)
-    u = F.lit(float(gridsize)) * (F.col(x) - F.col("__e.x0")) / (F.col("__e.x1") - F.col("__e.x0"))
-    v = F.lit(float(rows)) * (F.col(y) - F.col("__e.y0")) / (F.col("__e.y1") - F.col("__e.y0"))
+    u = F.coalesce(F.try_divide(F.lit(float(gridsize)) * (F.col(x) - F.col("__e.x0")), F.col("__e.x1") - F.col("__e.x0")),
+                   F.lit(0.0))
+    v = F.coalesce(F.try_divide(F.lit(float(rows)) * (F.col(y) - F.col("__e.y0")), F.col("__e.y1") - F.col("__e.y0")),
+                   F.lit(0.0))
     staged = staged.withColumns({"__u": u, "__v": v}).drop("__e")
     ia, ja = F.round("__u"), F.round("__v")
     ib, jb = F.floor("__u"), F.floor("__v")

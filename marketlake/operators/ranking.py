@@ -21,8 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_RANGES = 512
-
 
 def _spec(order) -> list[tuple[Column, bool]]:
     spec = []
@@ -42,15 +40,16 @@ def _sort(spec) -> list[Column]:
 def _with_range(df: DataFrame, spec, num_ranges: int | None) -> DataFrame:
     """Add ``__rng``: the range of the row's leading sort value, monotone in the ordering."""
     first, desc = spec[0]
-    parts = num_ranges or min(MAX_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = []
     if parts > 1:
         probs = [i / parts for i in range(1, parts)]
         found = df.select(F.percentile_approx(first, probs, 10000)).first()[0]
         bounds = sorted(set(b for b in (found or []) if b is not None))
+    # one literal array: the plan's depth does not depend on the number of ranges
     below = F.lit(0)
-    for b in bounds:
-        below = below + F.when(first > F.lit(b), 1).otherwise(0)
+    if bounds:
+        below = F.coalesce(F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < first)), F.lit(0))
     rng = (F.lit(len(bounds)) - below) if desc else below
     return df.withColumn("__rng", rng)
 
@@ -73,7 +72,7 @@ def with_running_totals(
     offsets = per_range.select("__rng", *[F.sum(f"__s_{n}").over(earlier).alias(f"__o_{n}") for n in exprs])
     within = Window.partitionBy("__rng").orderBy(*_sort(spec)).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.withColumns({f"__l_{n}": F.sum(f"__m_{n}").over(within) for n in exprs})
-    # offsets has one row per range (at most MAX_RANGES): a proven broadcast bound
+    # offsets has one row per range: its size is a setting, not the data's
     out = local.join(F.broadcast(offsets), "__rng")
     out = out.withColumns({
         n: F.col(f"__l_{n}") + F.coalesce(F.col(f"__o_{n}"), F.lit(0).cast(local.schema[f"__l_{n}"].dataType))

@@ -75,8 +75,8 @@ DEPENDS = {
     "confusion_matrix": ["base_features", "best_f1_threshold"],
 }
 
-# Upstream-only statements: building blocks that are not reports of their own.
-HELPERS = ("dim_date",)
+# Reports tested against hand-worked rows; the statements of others read them as tables.
+AS_TABLES = ("clean_buyers", "clean_merchants", "fact_orders", "kpi_monthly", "kpi_sellers", "overpayment_installments")
 
 
 def _text(name: str) -> str:
@@ -87,13 +87,18 @@ def _text(name: str) -> str:
 
 def _order(name: str, seen: list[str]) -> list[str]:
     for dep in DEPENDS[name]:
-        if dep not in seen:
+        if dep not in seen and dep not in AS_TABLES:
             _order(dep, seen)
     if name not in seen:
         seen.append(name)
     return seen
 
 
+def tables_read(name: str) -> list[str]:
+    """Reports that the statement of ``name`` reads as tables, beside the landing tables."""
+    return sorted({dep for part in _order(name, []) for dep in DEPENDS[part] if dep in AS_TABLES})
+
+
 def statement(name: str) -> str:
     """One self-contained statement for ``name`` with its upstream reports as CTEs."""
     chain = _order(name, [])
@@ -108,4 +113,5 @@ def statement(name: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    return {name: statement(name) for name in DEPENDS if name not in HELPERS}
+    """The statements that need nothing but the landing tables."""
+    return {name: statement(name) for name in DEPENDS if name not in AS_TABLES and not tables_read(name)}

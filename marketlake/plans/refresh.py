@@ -10,6 +10,7 @@ and repeats only the unfinished ones.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.sources.landing import LANDING_TABLES, landing_path
 from marketlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 TASKS = ("ingest_raw_layer", "build_clean_layer", "build_star_schema", "quality_gate",
          "bad_review_model", "feature_ablation_study", "insight_datasets")
 
@@ -63,6 +66,7 @@ def run_tasks(
             if isinstance(result, DataFrame):
                 result.collect()
         except Exception:
+            log.exception("task %s failed", name)
             statuses.append((name, "failed"))
             blocked = True
             continue

@@ -2,7 +2,8 @@
 
 Each layer (raw, clean, star, features, ...) is a folder under one root;
 each table is a Parquet folder replaced whole, except the history tables,
-which only ever receive appends.
+which only ever receive appends. Tables and models learnt from the sources are
+kept per version of the sources, so new landings never meet an old model.
 """
 
 from __future__ import annotations
@@ -13,14 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+VERSIONED_LAYERS = ("features", "models", "scores")
+
+
 class Warehouse:
     """Named tables in layers under a root folder shared by the cluster."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: str = "current"):
         self.spark = spark
         self.root = root
+        self.version = version
 
     def path(self, layer: str, name: str) -> str:
+        if layer in VERSIONED_LAYERS:
+            layer = os.path.join(layer, self.version)
         return os.path.join(self.root, layer, name)
 
     def exists(self, layer: str, name: str) -> bool:

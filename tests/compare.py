@@ -10,12 +10,14 @@ LANDING = ("shop_orders", "buyers", "merchants", "products", "category_names", "
            "order_payments", "order_reviews", "geo_points")
 
 
-def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(source_dir: str, sql: str, tables=None) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
     for name in LANDING:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    for name, df in (tables or {}).items():
+        con.register(name, df.toArrow())
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 
@@ -45,8 +47,9 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(spark_df, source_dir: str, sql: str):
-    cols, expected = duckdb_rows(source_dir, sql)
+def assert_same(spark_df, source_dir: str, sql: str, tables=None):
+    """Compare with a statement; ``tables`` are further DataFrames that it reads, by name."""
+    cols, expected = duckdb_rows(source_dir, sql, tables)
     got = normalized([tuple(r) for r in spark_df.collect()])
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     want = normalized(expected)
