@@ -76,7 +76,8 @@ DEPENDS = {
 }
 
 # Reports tested against hand-worked rows; the statements of others read them as tables.
-AS_TABLES = ("clean_buyers", "clean_merchants", "fact_orders", "kpi_monthly", "kpi_sellers", "overpayment_installments")
+AS_TABLES = ("clean_buyers", "clean_merchants", "dim_date", "fact_orders", "kpi_monthly", "kpi_sellers",
+             "overpayment_installments")
 
 
 def _text(name: str) -> str:
