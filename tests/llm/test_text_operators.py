@@ -132,7 +132,9 @@ def test_packing(docs, texts):
             assert offset == end
             end += length
         assert end <= 128
-    assert len(sequences) <= -(-sum(r.length for r in placed) // 128) + 1
+    # pieces are not split to fill gaps, so the total alone gives no bound; but no two sequences would fit into one
+    least, second = sorted(sum(n for _, n in parts) for parts in sequences.values())[:2]
+    assert least + second > 128
 
 
 def test_fullest_bin_closes_first():
