@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.packing import SPLIT_PATTERN
+from marketlake.llm.shingles import text_bytes
 
 CACHED_WORDS = 1_000_000
 CACHED_BYTES = 32
 _GROUP = 8
+_LOW = (1 << _GROUP) - 1
+_BITS = [1 << bit for bit in range(1 << _GROUP)]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -31,45 +35,52 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by merge rank; ``pop`` gives the lowest rank's first position."""
+    """Positions by merge rank; ``pop`` gives the lowest rank's first position.
 
-    def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
-        self.groups: dict[int, int] = {}
+    ``groups`` has a bit for every bucket in use, ``top`` one for every group. A
+    queue that has been emptied can be used again.
+    """
+
+    def __init__(self, ranks: int):
+        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self.groups = [0] * ((ranks >> _GROUP) + 1)
         self.top = 0
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
+        bucket = self.buckets[rank]
         if bucket:
             heappush(bucket, position)
             return
-        self.buckets[rank] = [position]
+        bucket.append(position)
         group = rank >> _GROUP
-        self.groups[group] = self.groups.get(group, 0) | 1 << (rank & (1 << _GROUP) - 1)
+        self.groups[group] |= _BITS[rank & _LOW]
         self.top |= 1 << group
 
     def pop(self) -> tuple[int, int]:
-        group = (self.top & -self.top).bit_length() - 1
+        top = self.top
+        group = (top & -top).bit_length() - 1
         bits = self.groups[group]
-        rank = group << _GROUP | (bits & -bits).bit_length() - 1
+        rank = (group << _GROUP) + (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.groups[group] = bits = bits & bits - 1
-            if not bits:
-                self.top &= self.top - 1
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        self.groups[group] = bits = bits & bits - 1
+        if not bits:
+            self.top = top & top - 1
+        return rank, bucket.pop()
 
 
-def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: the lowest rank merges first, the leftmost of equals before the others."""
+def merge_word(word: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
+    """The ids of one pre-token: the lowest rank merges first, the leftmost of equals before the others.
+
+    ``queue`` is empty, with a bucket for every rank, and is left empty.
+    """
     if word in ranks:
         return [ranks[word]]
     size = len(word)
     after, before = list(range(1, size + 2)), list(range(-1, size))
     waiting = [-1] * (size + 1)  # the rank under which the pair beginning here now waits
-    rank_of, queue = ranks.get, RankQueue()
-    push, pop = queue.push, queue.pop
+    rank_of, push, pop = ranks.get, queue.push, queue.pop
     for i in range(size - 1):
         rank = rank_of(word[i: i + 2])
         if rank is not None:
@@ -108,10 +119,12 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split, self.known = ranks, regex.compile(pattern), {}
+        self.queue = RankQueue(max(ranks.values()) + 1)
 
     def _learn(self, word: str) -> bytes:
         raw = word.encode()
-        ids = np.array(merge_word(raw, self.ranks), "<i4").tobytes()
+        merged = merge_word(raw, self.ranks, self.queue)
+        ids = pack(f"<{len(merged)}i", *merged)
         if len(raw) <= CACHED_BYTES:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
@@ -146,14 +159,20 @@ def _encode(path: str):
 def _decode(path: str):
     def run(batches):
         ranks = read_ranks(path)
-        tokens = [b""] * (max(ranks.values()) + 1)
+        listed = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            tokens[rank] = token
+            listed[rank] = token
+        tokens = pa.array(listed, pa.large_binary())
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [None if ids is None else b"".join(map(tokens.__getitem__, ids)) for ids in
-                         (i.values.to_pylist() if i.is_valid else None for i in part.column(part.num_columns - 1))]
+                ids = part.column(part.num_columns - 1)
+                last = np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))
+                flat = ids.flatten()
+                raw, ends = text_bytes(tokens.take(flat)) if len(flat) else (np.zeros(0, np.uint8), np.zeros(1, int))
+                ends = ends[np.concatenate([[0], last])]
+                texts = [raw[a:b].tobytes() if known else None
+                         for a, b, known in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  names=[*part.schema.names, "decoded"])
     return run
@@ -170,7 +189,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded``, the bytes that each array of token ids stands for (NULL for NULL)."""
+    """Add ``decoded``, the bytes that each array of token ids stands for (NULL for NULL; NULL ids stand for nothing)."""
     ordered = encoded.select(*[c for c in encoded.columns if c != ids_col], ids_col)
     schema = ", ".join(f"`{n}` {t}" for n, t in ordered.dtypes) + ", decoded binary"
     return ordered.mapInArrow(_decode(ranks_file), schema)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from marketlake.llm.byte_bpe import decode_ids, encode_texts, merge_word, read_ranks
+from marketlake.llm.byte_bpe import RankQueue, decode_ids, encode_texts, merge_word, read_ranks
 from marketlake.llm.exact_dedup import build_directory, exact_duplicates
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import SPLIT_PATTERN, OpenBins, pack, token_pieces, tokenizer_file
@@ -143,6 +143,14 @@ def test_fullest_bin_closes_first():
     assert bins.place(1) == (2, 6)  # bin 0 had the least space and is closed
 
 
+def test_decoding_keeps_missing_and_empty_lists(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [64, None, 65]), (4, [66])], "doc_id long, ids array<int>")
+    found = {r.doc_id: r.decoded for r in decode_ids(rows, path).collect()}
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    assert found == {1: None, 2: b"", 3: tokens[64] + tokens[65], 4: tokens[66]}
+
+
 def test_bpe_matches_library_and_decodes(docs, texts):
     import tiktoken
 
@@ -152,10 +160,11 @@ def test_bpe_matches_library_and_decodes(docs, texts):
     for r in decode_ids(encode_texts(docs, path), path).collect():
         assert r.ids == library.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded) == (texts[r.doc_id] or "").encode()
+    queue = RankQueue(len(ranks))
     for alphabet, size in ((b"a", 999), (b"theraion", 3000), (bytes(range(256)), 500)):
         word = bytes(random.choices(alphabet, k=size))
-        assert b"".join(sorted(ranks, key=ranks.get)[i] for i in merge_word(word, ranks)) == word
-        assert merge_word(word, ranks) == library._encode_single_piece(word)
+        assert b"".join(sorted(ranks, key=ranks.get)[i] for i in merge_word(word, ranks, queue)) == word
+        assert merge_word(word, ranks, queue) == library._encode_single_piece(word)
 
 
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, repeated_paragraphs])
