@@ -20,23 +20,43 @@ from pyspark.sql import functions as F
 from marketlake.llm.components import connected_components
 from marketlake.llm.scratch import Scratch
 from marketlake.llm.set_links import set_links
-from marketlake.llm.shingles import mix, text_bytes, words
+from marketlake.llm.shingles import chunks, mix, text_bytes, words
 
 WORDS, RUN, SIZE, BANDS = 20, 30, 5, 2
 _ODD = np.random.default_rng(4).integers(1, 1 << 63, 2 * WORDS, dtype=np.uint64) | np.uint64(1)
 _SEEDS = np.random.default_rng(44).integers(1, 1 << 63, 16, dtype=np.uint64)
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
-def marked_paragraphs(word: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the paragraphs that a band marks in a text's words, and the hash that marks each."""
-    many = len(word) - SIZE + 1
-    if len(word) < WORDS:
+def marked_paragraphs(word: np.ndarray, first: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the paragraphs that a band marks, and the hash that marks each.
+
+    ``word`` holds the words of several texts, ``first`` the number of words before each and in all. A text with
+    fewer than RUN shingles is one run.
+    """
+    counts = np.diff(first)
+    first, counts = first[:-1][counts >= WORDS], counts[counts >= WORDS]
+    if not len(counts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    many = len(word) - SIZE + 1
     shingle = mix(sum(word[j: j + many] * _ODD[j] for j in range(SIZE)) ^ _SEEDS[band])
-    run = min(RUN, many)
-    lowest = np.lib.stride_tricks.sliding_window_view(shingle, run).argmin(1) + np.arange(many - run + 1)
-    at = np.unique(lowest)
-    at = at[at <= len(word) - WORDS]
+    # the place in the low half makes the smallest value name its position, the leftmost on a tie
+    low = (shingle & _HIGH) | np.arange(many, dtype=np.uint64)
+    short = counts < RUN + SIZE - 1
+    bounds = np.stack([first[short], first[short] + counts[short] - SIZE + 1], 1).ravel()
+    lowest = [np.minimum.reduceat(np.append(low, _HIGH), bounds)[::2]] if len(bounds) else []
+    runs = low
+    width = 1
+    while width < RUN and len(runs) > RUN:
+        step = min(width, RUN - width)
+        runs, width = np.minimum(runs[:-step], runs[step:]), width + step
+    inside = np.zeros(len(word) + 1, np.int8)
+    inside[first[~short]] += 1
+    inside[(first + counts - RUN - SIZE + 2)[~short]] -= 1
+    lowest.append(runs[: many - RUN + 1][np.cumsum(inside)[: max(many - RUN + 1, 0)] > 0])
+    at = np.unique(np.concatenate(lowest) & ~_HIGH).astype(np.int64)
+    text = np.searchsorted(first, at, "right") - 1
+    at = at[at + WORDS <= (first + counts)[text]]
     return at, shingle[at]
 
 
@@ -45,18 +65,21 @@ def _mark(bands: int):
         item = TaskContext.get().partitionId() << 40
         for batch in batches:
             raw, offsets = text_bytes(batch.column(1))
-            ids = batch.column(0).to_pylist()
-            for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                word, starts, _ = words(raw[a:b], np.array([0, b - a]))
+            ids = np.asarray(batch.column(0))
+            for i, j in chunks(offsets):
+                span = offsets[i:j + 1] - offsets[i]
+                word, starts, first = words(raw[offsets[i]:offsets[j]], span)
                 for band in range(bands):
-                    at, key = marked_paragraphs(word, band)
+                    at, key = marked_paragraphs(word, first, band)
                     if not len(at):
                         continue
-                    ends = np.append(starts, b - a)[at + WORDS]
-                    print_ = mix(sum(word[at + j] * _ODD[WORDS + j] for j in range(WORDS)))
+                    text = np.searchsorted(first, at, "right") - 1
+                    # a paragraph ends where the next word begins, or with its text
+                    ends = np.minimum(np.append(starts, span[-1])[at + WORDS], span[text + 1])
+                    print_ = mix(sum(word[at + k] * _ODD[WORDS + k] for k in range(WORDS)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([ids[row]] * len(at), pa.int64()), pa.array(item + np.arange(len(at))),
-                         pa.array(at), pa.array(starts[at]), pa.array(ends), pa.array(key.view(np.int64)),
+                        [pa.array(ids[i + text]), pa.array(item + np.arange(len(at))), pa.array(at - first[text]),
+                         pa.array(starts[at] - span[text]), pa.array(ends - span[text]), pa.array(key.view(np.int64)),
                          pa.array(print_.view(np.int64))],
                         names=["doc", "item", "word", "begin", "end", "key", "print"])
                     item += len(at)
