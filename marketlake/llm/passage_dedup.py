@@ -5,8 +5,9 @@ taken where its content says: in each band, the smallest hash among ``RUN``
 consecutive shingles (the run's MinHash) marks a paragraph of ``WORDS`` words.
 Two texts that share a passage of ``RUN + WORDS`` words or more mark the same
 paragraph in every band. Further bands with other hashes keep recall high
-where words differ. Colliding paragraphs are verified by the exact Jaccard
-similarity of their shingles and clustered.
+where words differ. Paragraphs collide when the same shingle marks them, in
+whatever band. They are verified by the exact Jaccard similarity of their
+shingles and clustered.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ _SEEDS = np.random.default_rng(44).integers(1, 1 << 63, 16, dtype=np.uint64)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
-def marked_paragraphs(word: np.ndarray, first: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the paragraphs that a band marks, and the hash that marks each.
+def marked_paragraphs(word: np.ndarray, first: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the paragraphs that the bands mark, and the hash of the shingle that marks each.
 
     ``word`` holds the words of several texts, ``first`` the number of words before each and in all. A text with
     fewer than RUN shingles is one run.
@@ -39,21 +40,25 @@ def marked_paragraphs(word: np.ndarray, first: np.ndarray, band: int) -> tuple[n
     if not len(counts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     many = len(word) - SIZE + 1
-    shingle = mix(sum(word[j: j + many] * _ODD[j] for j in range(SIZE)) ^ _SEEDS[band])
-    # the place in the low half makes the smallest value name its position, the leftmost on a tie
-    low = (shingle & _HIGH) | np.arange(many, dtype=np.uint64)
+    shingle = sum(word[j: j + many] * _ODD[j] for j in range(SIZE))
     short = counts < RUN + SIZE - 1
     bounds = np.stack([first[short], first[short] + counts[short] - SIZE + 1], 1).ravel()
-    lowest = [np.minimum.reduceat(np.append(low, _HIGH), bounds)[::2]] if len(bounds) else []
-    runs = low
-    width = 1
-    while width < RUN and len(runs) > RUN:
-        step = min(width, RUN - width)
-        runs, width = np.minimum(runs[:-step], runs[step:]), width + step
     inside = np.zeros(len(word) + 1, np.int8)
     inside[first[~short]] += 1
     inside[(first + counts - RUN - SIZE + 2)[~short]] -= 1
-    lowest.append(runs[: many - RUN + 1][np.cumsum(inside)[: max(many - RUN + 1, 0)] > 0])
+    whole = np.cumsum(inside)[: max(many - RUN + 1, 0)] > 0
+    lowest = []
+    for seed in _SEEDS[:bands]:
+        # the place in the low half makes the smallest value name its position, the leftmost on a tie
+        low = (mix(shingle ^ seed) & _HIGH) | np.arange(many, dtype=np.uint64)
+        if len(bounds):
+            lowest.append(np.minimum.reduceat(np.append(low, _HIGH), bounds)[::2])
+        if len(whole):
+            width = 1
+            while width < RUN:
+                step = min(width, RUN - width)
+                low, width = np.minimum(low[:-step], low[step:]), width + step
+            lowest.append(low[whole])
     at = np.unique(np.concatenate(lowest) & ~_HIGH).astype(np.int64)
     text = np.searchsorted(first, at, "right") - 1
     at = at[at + WORDS <= (first + counts)[text]]
@@ -69,20 +74,19 @@ def _mark(bands: int):
             for i, j in chunks(offsets):
                 span = offsets[i:j + 1] - offsets[i]
                 word, starts, first = words(raw[offsets[i]:offsets[j]], span)
-                for band in range(bands):
-                    at, key = marked_paragraphs(word, first, band)
-                    if not len(at):
-                        continue
-                    text = np.searchsorted(first, at, "right") - 1
-                    # a paragraph ends where the next word begins, or with its text
-                    ends = np.minimum(np.append(starts, span[-1])[at + WORDS], span[text + 1])
-                    print_ = mix(sum(word[at + k] * _ODD[WORDS + k] for k in range(WORDS)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[i + text]), pa.array(item + np.arange(len(at))), pa.array(at - first[text]),
-                         pa.array(starts[at] - span[text]), pa.array(ends - span[text]), pa.array(key.view(np.int64)),
-                         pa.array(print_.view(np.int64))],
-                        names=["doc", "item", "word", "begin", "end", "key", "print"])
-                    item += len(at)
+                at, key = marked_paragraphs(word, first, bands)
+                if not len(at):
+                    continue
+                text = np.searchsorted(first, at, "right") - 1
+                # a paragraph ends where the next word begins, or with its text
+                ends = np.minimum(np.append(starts, span[-1])[at + WORDS], span[text + 1])
+                print_ = mix(sum(word[at + k] * _ODD[WORDS + k] for k in range(WORDS)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[i + text]), pa.array(item + np.arange(len(at))), pa.array(at - first[text]),
+                     pa.array(starts[at] - span[text]), pa.array(ends - span[text]), pa.array(key.view(np.int64)),
+                     pa.array(print_.view(np.int64))],
+                    names=["doc", "item", "word", "begin", "end", "key", "print"])
+                item += len(at)
     return run
 
 
@@ -111,24 +115,22 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .where("doc is not null")
     marked = rows.mapInArrow(_mark(bands), "doc long, item long, word long, begin long, end long, key long, print long")
     alike, same = Window.partitionBy("key"), Window.partitionBy("key", "print")
-    met = (marked.withColumns({"first": F.min("item").over(same), "copies": F.count("*").over(same)})
-           .withColumn("different", F.sum(F.when(F.col("item") == F.col("first"), 1).otherwise(0)).over(alike))
-           .where("copies > 1 or different > 1").drop("print"))
+    met = (marked.repartition("key").sortWithinPartitions("key", "print")
+           .withColumn("differ", F.min("print").over(alike) < F.max("print").over(alike))
+           .withColumns({"first": F.min("item").over(same), "copies": F.count("*").over(same),
+                         "first_doc": F.min("doc").over(same), "last_doc": F.max("doc").over(same)})
+           .where("copies > 1 or differ").drop("print", "copies"))
     met = scratch.save(met, "met")
-    # equal paragraphs are linked to their first; only that one is compared with others
-    wanted = met.where("item = first and different > 1").groupBy("doc").agg(
+    # equal paragraphs are named by their first; only that one is compared with others
+    group = met.where("item = first")
+    wanted = group.where("differ").groupBy("doc").agg(
         F.collect_list(F.struct("key", "item", "begin", "end")).alias("wanted"))
     texts = rows.join(wanted, "doc").select("text", "wanted").mapInArrow(_cut, "family long, item long, text string")
-    # one place in a text that several bands mark is one paragraph
-    places = met.groupBy("doc", "word").agg(F.min("item").alias("place"))
-    placed = met.join(places, ["doc", "word"])
-    edges = (met.where("item != first").select("item", "first").union(set_links(texts, percent, SIZE))
-             .union(placed.select("item", "place")))
-    component = connected_components(edges, scratch).toDF("item", "component_id")
-    found = (placed.where("item = place").join(component, "item")
-             .select("doc", "word", "begin", "end", "component_id"))
-    spread = found.groupBy("component_id").agg(F.min("doc").alias("keep_id"), F.max("doc").alias("last")) \
+    links = connected_components(set_links(texts, percent, SIZE), scratch).toDF("first", "component")
+    named = group.join(links, "first", "left").select(
+        "first", F.coalesce("component", "first").alias("component_id"), "first_doc", "last_doc")
+    spread = named.groupBy("component_id").agg(F.min("first_doc").alias("keep_id"), F.max("last_doc").alias("last")) \
         .where("keep_id < last").drop("last")
-    return found.join(spread, "component_id").select(
-        F.col("doc").alias(id_col), "word", "begin", "end", "component_id", "keep_id",
-        (F.col("doc") == F.col("keep_id")).alias("kept"))
+    found = met.join(named.join(spread, "component_id").select("first", "component_id", "keep_id"), "first")
+    return found.select(F.col("doc").alias(id_col), "word", "begin", "end", "component_id", "keep_id",
+                        (F.col("doc") == F.col("keep_id")).alias("kept"))
