@@ -8,6 +8,7 @@ reused for scoring, thresholds and importance.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -110,14 +111,14 @@ def compare_models(scores: DataFrame) -> DataFrame:
 
 
 def random_search(lab: ModelLab, n_candidates: int = 20, folds: int = 3, seed: int = md.SEED,
-                  early_stopping: float | None = 0.1) -> tuple[DataFrame, md.FittedModel]:
+                  early_stopping: float | None = 0.1) -> tuple[DataFrame, dict]:
     """Random search over boosted-tree settings, scored by mean average precision over expanding folds.
 
     Candidate x fold fits are independent and run concurrently. With
     ``early_stopping`` a hashed share of each fold's training rows is held
     out and boosting stops once the held-out loss stops improving, so the
-    drawn number of rounds is an upper bound. The best candidate (first on
-    a tie) is refitted on all training rows.
+    drawn number of rounds is an upper bound. Returns the table of candidates
+    and the settings of the best (first on a tie), for ``fit_candidate``.
     """
     space = md.search_space(n_candidates, seed)
     fold_rows = expanding_folds(lab.train, folds).cache()
@@ -151,21 +152,25 @@ def random_search(lab: ModelLab, n_candidates: int = 20, folds: int = 3, seed: i
         [r + (r[0] == best[0],) for r in rows],
         "candidate int, learning_rate double, rounds int, leaves int, min_leaf_rows int, l2 double, "
         "cv_average_precision double, chosen boolean")
-    chosen = next(c for c in space if c["candidate"] == best[0])
-    refit = md.fit_boosted_trees(lab.train, rounds=chosen["rounds"], learning_rate=chosen["learning_rate"],
-                                 min_leaf_rows=chosen["min_leaf_rows"],
-                                 max_depth=md.leaves_to_depth(chosen["leaves"]), seed=seed,
-                                 early_stopping=early_stopping, name="gradient_boosting_tuned")
-    return table, refit
+    return table, next(c for c in space if c["candidate"] == best[0])
+
+
+def fit_candidate(train: DataFrame, settings: dict, seed: int = md.SEED) -> md.FittedModel:
+    """Boosted trees with the settings of a search candidate: all training rows, all of its rounds."""
+    return md.fit_boosted_trees(train, rounds=settings["rounds"], learning_rate=settings["learning_rate"],
+                                min_leaf_rows=settings["min_leaf_rows"],
+                                max_depth=md.leaves_to_depth(settings["leaves"]), seed=seed,
+                                name="gradient_boosting_tuned")
 
 
 def bad_review_model(lab: ModelLab, spark, n_candidates: int = 20) -> DataFrame:
     """Fit the four models on training rows, compare them on test rows, record the runs."""
+    started = dt.datetime.now()
     jobs = [
         lambda: md.fit_logistic(lab.train),
         lab.final_model,
         lambda: md.fit_random_forest(lab.train),
-        lambda: random_search(lab, n_candidates)[1],
+        lambda: fit_candidate(lab.train, random_search(lab, n_candidates)[1]),
     ]
     fitted = md.fit_all(jobs, lab.parallelism)
     scores = reduce(DataFrame.unionByName, [
@@ -181,26 +186,28 @@ def bad_review_model(lab: ModelLab, spark, n_candidates: int = 20) -> DataFrame:
         r = collected[name]
         runs.append((f"bad_review_model/{name}", {"model": name, **f.params},
                      {k: r[k] for k in ("roc_auc", "average_precision", "recall", "precision")}))
-    record_runs(spark, lab.warehouse, runs)
+    record_runs(spark, lab.warehouse, runs, started)
     return board
 
 
-def ablation_scores(lab: ModelLab) -> DataFrame:
-    """Test scores of the final-model settings fitted on each of the seven feature sets."""
+def ablation_scores(lab: ModelLab, names: Sequence[str] | None = None) -> DataFrame:
+    """Test scores of the final-model settings fitted on each named feature set (all seven by default).
+
+    Scores are stored per set, so a later study fits only the sets it lacks.
+    """
     sets = feature_sets()
 
-    def build():
-        fitted = md.fit_all([
-            (lambda cols=cols, name=name: md.fit_boosted_trees(lab.train, numeric=cols, name=name))
-            for name, cols in sets.items()], lab.parallelism)
-        return reduce(DataFrame.unionByName, [
-            f.score(lab.test).withColumn("model", F.lit(name)) for f, name in zip(fitted, sets)])
+    def scores(name):
+        return lab.stored_scores(f"ablation_{name}", lambda: md.fit_boosted_trees(
+            lab.train, numeric=sets[name], name=name).score(lab.test).withColumn("model", F.lit(name)))
 
-    return lab.stored_scores("ablation", build)
+    return reduce(DataFrame.unionByName, md.fit_all(
+        [(lambda name=name: scores(name)) for name in names or sets], lab.parallelism))
 
 
 def feature_ablation(lab: ModelLab, spark) -> DataFrame:
     """Test metrics of each feature set and its average-precision gain over base; runs are recorded."""
+    started = dt.datetime.now()
     sets = feature_sets()
     metrics = model_metrics(ablation_scores(lab)).withColumnRenamed("model", "feature_set")
     sizes = spark.createDataFrame([(k, len(v) + len(CATEGORICAL_FEATURES)) for k, v in sets.items()],
@@ -213,13 +220,14 @@ def feature_ablation(lab: ModelLab, spark) -> DataFrame:
     record_runs(spark, lab.warehouse, [
         (f"feature_ablation/{r['feature_set']}",
          {"feature_set": r["feature_set"], "n_features": r["n_features"]},
-         {k: r[k] for k in ("roc_auc", "average_precision", "recall", "precision")}) for r in rows])
+         {k: r[k] for k in ("roc_auc", "average_precision", "recall", "precision")}) for r in rows], started)
     return spark.createDataFrame(rows, out.schema)
 
 
 def bootstrap_study(lab: ModelLab, reps: int = 300) -> DataFrame:
     """Paired bootstrap of the gain of seller history and of all features over base."""
-    return ev.bootstrap_gain(ablation_scores(lab), "base", ["plus_seller_history", "all_features"], reps)
+    compared = ["plus_seller_history", "all_features"]
+    return ev.bootstrap_gain(ablation_scores(lab, ["base", *compared]), "base", compared, reps)
 
 
 def operating_points(lab: ModelLab, sets=("base", "plus_seller_history", "all_features")) -> DataFrame:
@@ -228,13 +236,14 @@ def operating_points(lab: ModelLab, sets=("base", "plus_seller_history", "all_fe
     fit_rows = roles.where(F.col("role") == "fit").drop("role", "position")
     val_rows = roles.where(F.col("role") == "validate").drop("role", "position")
     cols = feature_sets()
-    tail_models = md.fit_all([
-        (lambda c=cols[s], s=s: md.fit_boosted_trees(fit_rows, numeric=c, name=s)) for s in sets],
-        lab.parallelism)
-    test = ablation_scores(lab)
+    tail_scores = md.fit_all([
+        (lambda s=s: lab.stored_scores(f"tail_{s}", lambda: md.fit_boosted_trees(
+            fit_rows, numeric=cols[s], name=s).score(val_rows))) for s in sets], lab.parallelism)
+    roles.unpersist()
+    test = ablation_scores(lab, sets)
     parts = []
-    for s, fitted in zip(sets, tail_models):
-        threshold = ev.best_f1_threshold(ev.pr_curve(fitted.score(val_rows))).select("threshold").scalar()
+    for s, scores in zip(sets, tail_scores):
+        threshold = ev.best_f1_threshold(ev.pr_curve(scores)).select("threshold").scalar()
         scored = test.where(F.col("model") == s)
         parts.append(ev.threshold_metrics(scored, [threshold]).select(
             F.lit(s).alias("feature_set"), "threshold", "precision", "recall", "f1"))

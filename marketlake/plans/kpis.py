@@ -45,14 +45,16 @@ def kpi_headline(fact_orders: DataFrame) -> DataFrame:
 def kpi_sellers(fact_sales: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Per seller and state, every status: distinct orders, GMV, line-weighted mean delay and review."""
     lines = (fact_sales.select("order_id", "seller_id", "total_value")
-             .join(fact_orders.select("order_id", "delivery_delay_days", "review_score"), "order_id")
-             .join(dim_seller.select("seller_id", "state"), "seller_id"))
-    return lines.groupBy("seller_id", "state").agg(
+             .join(fact_orders.select("order_id", "delivery_delay_days", "review_score"), "order_id"))
+    # the state joins the totals, so a busy seller's lines are combined before any shuffle by seller
+    totals = lines.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_value").alias("gmv"),
         F.round(F.avg("delivery_delay_days"), 1).alias("avg_delay_days"),
         F.round(F.avg("review_score"), 2).alias("avg_review"),
     )
+    return totals.join(dim_seller.select("seller_id", "state"), "seller_id").select(
+        "seller_id", "state", "orders", "gmv", "avg_delay_days", "avg_review")
 
 
 def payment_mix(fact_payments: DataFrame) -> DataFrame:
