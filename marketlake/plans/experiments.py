@@ -193,12 +193,12 @@ def bad_review_model(lab: ModelLab, spark, n_candidates: int = 20) -> DataFrame:
 def ablation_scores(lab: ModelLab, names: Sequence[str] | None = None) -> DataFrame:
     """Test scores of the final-model settings fitted on each named feature set (all seven by default).
 
-    Scores are stored per set, so a later study fits only the sets it lacks.
+    Scores are stored per set and number of rounds, so a later study fits only what it lacks.
     """
     sets = feature_sets()
 
     def scores(name):
-        return lab.stored_scores(f"ablation_{name}", lambda: md.fit_boosted_trees(
+        return lab.stored_scores(f"ablation_{md.GBT_ROUNDS}_rounds_{name}", lambda: md.fit_boosted_trees(
             lab.train, numeric=sets[name], name=name).score(lab.test).withColumn("model", F.lit(name)))
 
     return reduce(DataFrame.unionByName, md.fit_all(
@@ -237,7 +237,7 @@ def operating_points(lab: ModelLab, sets=("base", "plus_seller_history", "all_fe
     val_rows = roles.where(F.col("role") == "validate").drop("role", "position")
     cols = feature_sets()
     tail_scores = md.fit_all([
-        (lambda s=s: lab.stored_scores(f"tail_{s}", lambda: md.fit_boosted_trees(
+        (lambda s=s: lab.stored_scores(f"tail_{md.GBT_ROUNDS}_rounds_{s}", lambda: md.fit_boosted_trees(
             fit_rows, numeric=cols[s], name=s).score(val_rows))) for s in sets], lab.parallelism)
     roles.unpersist()
     test = ablation_scores(lab, sets)
