@@ -8,10 +8,10 @@ start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.exact_dedup import exact_duplicates
+from marketlake.llm.exact_dedup import exact_duplicates, text_digest
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.queries import pack_documents, toxicity_model
 from marketlake.llm.scratch import Scratch
@@ -28,8 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """One row of each group of equal texts, also where equal rows share their id or have none."""
+    def key(sha256: Column) -> Column:
+        return F.concat_ws(" ", F.col("doc_id").cast("long").cast("string"), sha256).alias("key")
+
+    kept = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")))
+    # rows of one key are combined before the shuffle, so a row may arrive any number of times
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), F.xxhash64("text")))
+    rows = docs.groupBy(key(text_digest("text"))).agg(longest.alias("row"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import hashlib
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.scratch import Scratch
@@ -23,6 +23,14 @@ _BLANKS = b" \t\n\x0b\x0c\r"
 _ENTRY = "id long, points long, entry long, text_sha256 string, hash long, body binary"
 
 
+def text_digest(text: str | Column) -> Column:
+    """The ``text_sha256`` that ``exact_duplicates`` gives a text."""
+    body = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("string")
+    for blank in _BLANKS.decode():
+        body = F.replace(body, F.lit(blank), F.lit(""))
+    return F.sha2(body.cast("binary"), 256)
+
+
 def _file_texts(batches):
     """Hash every text; only the first of equal texts in a task carries its bytes to the index."""
     seen: dict[bytes, int] = {}
