@@ -1,16 +1,18 @@
 """Near-duplicate documents by a multi-index Hamming join of b-bit MinHash signatures.
 
-A signature has ``CHUNKS * WIDTH`` positions of 16 bits. Two signatures that
-differ in at most ``2 * CHUNKS - 1`` positions differ in at most one position
+A signature has ``chunks * WIDTH`` positions of 16 bits. Two signatures that
+differ in at most ``2 * chunks - 1`` positions differ in at most one position
 of some chunk (pigeonhole). Every document is therefore filed under each of
 its chunks with each single position left out: one wrong position is allowed,
 and every pair within that distance meets under some key. Pairs at a Jaccard
-similarity of 0.85 miss all keys with a probability below 1 in 5,000.
+similarity of 0.85 miss all keys of 11 chunks with a probability below 1 in
+5,000; at 0.80 that takes 20 chunks (1 in 12,000), as 11 miss 1 in 180.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +25,35 @@ from marketlake.llm.set_links import set_links
 from marketlake.llm.shingles import chunks, mix, shingles, text_bytes
 
 CHUNKS, WIDTH = 11, 10
-_RNG = np.random.default_rng(9)
-_SCALE = _RNG.integers(1, 1 << 32, CHUNKS * WIDTH, dtype=np.uint32) | np.uint32(1)
-_SHIFT = _RNG.integers(0, 1 << 32, CHUNKS * WIDTH, dtype=np.uint32)
-_WEIGHT = _RNG.integers(1, 1 << 63, (CHUNKS, WIDTH), dtype=np.uint64) | np.uint64(1)
-_SEED = _RNG.integers(1, 1 << 63, (CHUNKS, WIDTH), dtype=np.uint64)
 
 
-def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+@lru_cache
+def _hashes(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Factor and shift of each position's hash, and weight and seed of each position's key, for ``count`` chunks."""
+    rng = np.random.default_rng(9)
+    scale = rng.integers(1, 1 << 32, count * WIDTH, dtype=np.uint32) | np.uint32(1)
+    shift = rng.integers(0, 1 << 32, count * WIDTH, dtype=np.uint32)
+    weight = rng.integers(1, 1 << 63, (count, WIDTH), dtype=np.uint64) | np.uint64(1)
+    return scale, shift, weight, rng.integers(1, 1 << 63, (count, WIDTH), dtype=np.uint64)
+
+
+def signatures(values: np.ndarray, starts: np.ndarray, count: int = CHUNKS) -> np.ndarray:
     """16 bits of each minimum hash, one row per non-empty set of shingle hashes beginning at ``starts``."""
     x = (values >> np.uint64(32)).astype(np.uint32)
-    rows = [np.minimum.reduceat(x * a + b, starts) for a, b in zip(_SCALE, _SHIFT)]
+    scale, shift, _, _ = _hashes(count)
+    rows = [np.minimum.reduceat(x * a + b, starts) for a, b in zip(scale, shift)]
     return (np.stack(rows, 1) >> np.uint32(16)).astype(np.uint16)
 
 
-def chunk_keys(signature: np.ndarray) -> np.ndarray:
+def chunk_keys(signature: np.ndarray, count: int = CHUNKS) -> np.ndarray:
     """One 64-bit key per chunk and left-out position, for each signature."""
-    part = mix(signature.reshape(-1, CHUNKS, WIDTH).astype(np.uint64) + _SEED) * _WEIGHT
+    _, _, weight, seed = _hashes(count)
+    part = mix(signature.reshape(-1, count, WIDTH).astype(np.uint64) + seed) * weight
     rest = part.sum(2, keepdims=True, dtype=np.uint64) - part
-    return mix(rest + _SEED).reshape(len(signature), CHUNKS * WIDTH)
+    return mix(rest + seed).reshape(len(signature), count * WIDTH)
 
 
-def _profile(size: int):
+def _profile(size: int, count: int):
     def run(batches):
         for batch in batches:
             ids = batch.column(0)
@@ -53,10 +62,10 @@ def _profile(size: int):
                 value, first = shingles(raw[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size)
                 sets = [np.unique(value[a:b]) for a, b in zip(first[:-1], first[1:])]
                 full = np.diff(first) > 0
-                keys = np.zeros((0, CHUNKS * WIDTH), np.uint64)
+                keys = np.zeros((0, count * WIDTH), np.uint64)
                 if full.any():
-                    keys = chunk_keys(signatures(value, first[:-1][full]))
-                width = np.concatenate([[0], np.cumsum(full)]) * CHUNKS * WIDTH
+                    keys = chunk_keys(signatures(value, first[:-1][full], count), count)
+                width = np.concatenate([[0], np.cumsum(full)]) * count * WIDTH
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(i, j - i), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
@@ -88,7 +97,7 @@ def candidate_families(keys: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
-                    size: int = 5) -> DataFrame:
+                    size: int = 5, index_chunks: int = CHUNKS) -> DataFrame:
     """Cluster documents whose sets of ``size``-word shingles have a Jaccard similarity >= percent/100.
 
     One row per document: the id, ``n_shingles``, ``component_id`` (smallest
@@ -96,12 +105,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are confirmed on the full sets. A text without words, or NULL, has no
     shingles and links with nothing; one with fewer than ``size`` words has its
     whole sequence as its only shingle. Rows with a NULL id are returned with
-    a NULL component and are kept. Other columns are ignored. ``percent`` below
-    80 needs more keys than this index has.
+    a NULL component and are kept. Other columns are ignored. A lower
+    ``percent`` needs more ``index_chunks``: 11 for 85, 20 for 80.
     """
     scratch = Scratch(docs.sparkSession, "near-dedup")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    profile = scratch.save(rows.mapInArrow(_profile(size), "id long, n_shingles long, set_hash binary, keys array<long>"),
+    profile = scratch.save(rows.mapInArrow(_profile(size, index_chunks), "id long, n_shingles long, set_hash binary, keys array<long>"),
                            "profiles")
     filled = profile.where("n_shingles > 0 and id is not null")
     # equal sets are one item from here on, named by its smallest id

@@ -39,3 +39,12 @@ def test_one_of_equal_rows_passes_all_stages(spark, folder):
     left = [r.text for r in docs.collect() if r.doc_id == 3]
     assert left == [rows[3][1]]
     assert {r.doc_id for r in run(spark, path).collect()} == {i for i, _ in rows}
+
+
+def test_near_copies_from_80_percent_go(spark):
+    words = [f"w{i}" for i in range(204)]  # 200 shingles; four changed words far apart leave 180 of 220 in common
+    changed = [w + "x" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    more = [w + "x" if i in (20, 60, 100, 140, 180) else w for i, w in enumerate(words)]  # 175 of 225
+    for other, left in ((changed, {1}), (more, {1, 2})):
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+        assert {r.doc_id for r in dict(STAGES)["near dedup"](spark, docs, "").collect()} == left
