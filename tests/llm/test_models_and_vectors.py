@@ -46,6 +46,43 @@ def test_url_rules_and_models(spark):
     assert (got[406].verdict, got[407].verdict) == ("allow", "block")
 
 
+def test_url_scores_count_every_context_apart(spark):
+    random.seed(3)
+    letters = [chr(c) for c in range(33, 127)] + ["é"]
+    urls = [f"http://{kind}/" + "".join(random.choices(letters, k=60)) for kind in ("a.org", "b.biz") for _ in range(400)]
+    urls += [urls[0], None]
+    rows = spark.createDataFrame([(None if i % 9 == 0 else i % 50, u) for i, u in enumerate(urls)], "page_id long, url string")
+    got = judge_urls(rows, [("allow", "org/"), ("block", "biz/")]).collect()
+    aside = {r.url for r in rows.where("pmod(xxhash64(url), 5) = 0").collect()}
+    models = []
+    for end in ("a.org", "b.biz"):
+        seen = [Counter() for _ in range(6)]
+        for url in urls:
+            if url and url not in aside and end in url[:12]:
+                text = b"\2" * 5 + url.encode() + b"\3"
+                for at in range(5, len(text)):
+                    for n in range(6):
+                        seen[n][text[at - n: at + 1]] += 1
+        models.append([(c, Counter(), Counter()) for c in seen])
+        for counts, total, variety in models[-1]:
+            for gram, n in counts.items():
+                total[gram[:-1]] += n
+                variety[gram[:-1]] += 1
+    expected = []
+    for row in rows.collect():
+        text, score = b"\2" * 5 + (row.url or "").encode() + b"\3", 0
+        for at in range(5, len(text)):
+            for sign, model in zip((1, -1), models):
+                share = 1 / 256
+                for n, (counts, total, variety) in enumerate(model):
+                    gram = text[at - n: at + 1]
+                    if total[gram[:-1]]:
+                        share = (counts[gram] + variety[gram[:-1]] * share) / (total[gram[:-1]] + variety[gram[:-1]])
+                score += sign * np.log(share)
+        expected.append((str(row.page_id), (row.url or "")[7:12], round(score / (len(text) - 5), 6)))
+    assert sorted((str(r.page_id), r.host, round(r.score, 6)) for r in got) == sorted(expected)
+
+
 def test_shards(spark):
     names = [f"s{i}" for i in range(10)]
     table, fewer = fill_table(names, 1009), fill_table(names[:-1], 1009)
