@@ -108,6 +108,22 @@ def test_repeated_paragraphs(docs, texts):
     assert not found & {0, 1, 2, 3, 4, 5, 21, 22, 23, 24}
 
 
+def test_short_texts_and_lines_are_paragraphs(spark):
+    rows, pairs = [], []
+    for size in (5, 12, 19, 20, 22, 25, 30, 40, 48):
+        for _ in range(4):
+            shared = prose(size)
+            for around in (lambda: shared, lambda: f"{prose(80)}\n{shared}\n{prose(80)}"):
+                pairs.append((len(rows), size, shared))
+                rows += [(len(rows), around()), (len(rows) + 1, around())]
+    spans = defaultdict(list)
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in found:
+        spans[r.doc_id].append(rows[r.doc_id][1].encode()[r.begin: r.end].decode().strip())
+    assert all(shared in spans[i] and shared in spans[i + 1] for i, _, shared in pairs)
+    assert len(found) == len({(r.doc_id, r.begin, r.end) for r in found})
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
