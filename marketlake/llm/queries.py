@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.byte_bpe import decode_ids, encode_texts
 from marketlake.llm.exact_dedup import exact_duplicates
+from marketlake.llm.lexical_search import rank_documents
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import pack, token_pieces, tokenizer_file
 from marketlake.llm.passage_dedup import repeated_paragraphs
+from marketlake.llm.quality import judge_quality
 from marketlake.llm.scratch import Scratch
 from marketlake.llm.sharding import assign_shards
 from marketlake.llm.suffix_dedup import remove_repeated_passages
@@ -97,3 +99,14 @@ def repeated_document_paragraphs(spark: SparkSession, source_dir: str) -> DataFr
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by the URL models."""
     return judge_urls(read_landing(spark, source_dir, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule counts of every document, and whether the rules and the isolation forest keep it."""
+    judged = judge_quality(read_landing(spark, source_dir, "documents"), read_landing(spark, source_dir, "labels"))
+    return judged.drop("path_length")
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_landing(spark, source_dir, "documents"), read_landing(spark, source_dir, "benchmark"))
