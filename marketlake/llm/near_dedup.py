@@ -93,7 +93,8 @@ def star_edges(batches):
 def candidate_families(keys: DataFrame, scratch: Scratch) -> DataFrame:
     """Groups (``family``) of items (``item``) that share keys, directly or through others."""
     stars = (keys.repartition("key").sortWithinPartitions("key", "item").mapInArrow(star_edges, "a long, b long"))
-    return connected_components(stars, scratch, "families").toDF("item", "family")
+    # all edges of an item meet in one task, which hands on one of them: a large family costs its size, not its square
+    return connected_components(stars.repartition("a"), scratch, "families").toDF("item", "family")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
