@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "id long, piece int, start long, length long, ids binary"
+LONG_BLANKS = 10_000
 _encoders: dict[str, object] = {}
 
 
@@ -29,6 +31,7 @@ def vocabulary_encoder(path: str):
     Each byte stands in such a file as one printable character. The merge
     order is the order of ids, so the ids alone define the encoding; tiktoken
     applies it several times faster than the library that wrote the file.
+    Special tokens in a text become their own ids, as that library has it.
     """
     if path not in _encoders:
         import tiktoken
@@ -38,22 +41,30 @@ def vocabulary_encoder(path: str):
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        special = {t["content"] for t in stored["added_tokens"]}
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items()
                  if token not in special}
-        _encoders[path] = tiktoken.Encoding("stored", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _encoders[path] = tiktoken.Encoding("stored", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return _encoders[path]
 
 
+def encode(path: str, text: str) -> np.ndarray:
+    """The ids of one text. A very long run of blanks overflows tiktoken's splitting, so such a text goes to tokenizers."""
+    if len(text) > LONG_BLANKS and re.search(rf"\s{{{LONG_BLANKS}}}", text):
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    return vocabulary_encoder(path).encode_to_numpy(text, allowed_special="all")
+
+
 def _cut(path: str, capacity: int, end_id: int):
     def run(batches):
-        encoder = vocabulary_encoder(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 out: list[list] = [[], [], [], [], []]
                 part = batch.slice(at, 256)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                    ids = np.append(encode(path, text or ""), end_id).astype("<u4")
                     first = (len(ids) - 1) % capacity + 1
                     ends = [first, *range(first + capacity, len(ids) + 1, capacity)]
                     for n, (a, b) in enumerate(zip([0, *ends], ends)):
@@ -131,13 +142,14 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 1 << 16,
     """Give every piece a place: adds ``sequence_id`` and a gapless ``offset`` in that sequence.
 
     ``pieces`` has a long ``length`` of 1 to ``capacity``; its other columns pass
-    through. Each task packs an even random share of the pieces by itself, so the loss
+    through, but for earlier places. Each task packs an even random share of the pieces by itself, so the loss
     is at most its few last sequences.
     """
     tasks = max(1, -(-pieces.count() // rows_per_task))
+    pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
-    spread = pieces.withColumn("deal", F.pmod(F.xxhash64(*columns), tasks))
-    dealt = (spread.repartition("deal") if tasks > 1 else spread.coalesce(1))
+    spread = pieces.withColumn("__deal", F.pmod(F.xxhash64(*columns), tasks))
+    dealt = (spread.repartition("__deal") if tasks > 1 else spread.coalesce(1))
     ordered = dealt.sortWithinPartitions(F.desc("length"), *[c for c in columns if c != "length"]).select(*columns)
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
     return ordered.mapInArrow(_pack(capacity, open_bins), schema)

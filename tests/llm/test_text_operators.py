@@ -129,7 +129,6 @@ def test_packing(docs, texts):
 
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     pieces = token_pieces(docs, path, capacity=128).cache()
     got = defaultdict(bytes)
     for r in sorted(pieces.collect()):
@@ -153,6 +152,22 @@ def test_packing(docs, texts):
     assert least + second > 128
 
 
+def test_packing_special_tokens_and_long_blanks(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", "<|endoftext", " " * 200_000, "é" + "\n " * 9_000 + "<|endoftext|>", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = defaultdict(bytes)
+    for r in sorted(token_pieces(rows, path).collect()):
+        got[r.doc_id] += r.ids
+    for i, text in enumerate(texts):
+        want = Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [0]
+        assert np.frombuffer(got[i], "<u4").tolist() == want
+    clashing = spark.createDataFrame([(1, 5, 2), (2, 6, 3)], "deal int, length long, offset int")
+    assert sorted(r.offset for r in pack(clashing).collect()) == [0, 6]
+
+
 def test_fullest_bin_closes_first():
     bins = OpenBins(10, 2)
     assert [bins.place(n) for n in (9, 5, 6)] == [(0, 0), (1, 0), (2, 0)]
