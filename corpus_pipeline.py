@@ -8,10 +8,10 @@ start.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.exact_dedup import exact_duplicates, text_digest
+from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.queries import pack_documents, toxicity_model
 from marketlake.llm.scratch import Scratch
@@ -19,38 +19,55 @@ from marketlake.llm.suffix_dedup import remove_repeated_passages
 from marketlake.llm.toxicity import score_toxicity
 from marketlake.sources.landing import read_landing
 
+ROW = "__row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own each, since ids may repeat or be missing.
+
+    They are stored, so a task that runs again finds the same numbers.
+    """
+    return Scratch(docs.sparkSession, "numbered").save(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered documents whose number is not in ``rejected``, no longer numbered."""
+    return rows.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = toxicity_model(docs, read_landing(spark, sf_dir, "labels"))
-    rejected = score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    rows = numbered(docs)
+    return without(rows, score_toxicity(rows, model, ROW).where("score >= 0.5"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of equal texts, also where equal rows share their id or have none."""
-    def key(sha256: Column) -> Column:
-        return F.concat_ws(" ", F.col("doc_id").cast("long").cast("string"), sha256).alias("key")
-
-    kept = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")))
-    # rows of one key are combined before the shuffle, so a row may arrive any number of times
-    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), F.xxhash64("text")))
-    rows = docs.groupBy(key(text_digest("text"))).agg(longest.alias("row"))
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    """The longest row of each group of equal texts, whatever the ids of its rows."""
+    rows = numbered(docs)
+    return without(rows, exact_duplicates(rows, ROW).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each cluster of texts that share 80 % of their five-word shingles."""
-    return docs.join(near_duplicates(docs, percent=80, index_chunks=20).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(docs)
+    return without(rows, near_duplicates(rows, ROW, percent=80, index_chunks=20).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that occur more than once; half characters at a cut go too."""
-    changed = (remove_repeated_passages(docs).where("n_removed > 0")
-               .select("doc_id", F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
-                       .alias("cut_text")))
-    text = F.coalesce("cut_text", "text")
-    return (docs.join(changed, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
+    """All documents, without the passages that occur more than once.
+
+    Every copy of such a passage goes, the first one too. A character of which
+    only a part is cut goes as a whole; other characters stay as they are.
+    """
+    rows = numbered(docs)
+    # a replacement character of the text itself is set aside while cut characters turn into one
+    own, mark = "\ufffd", "\ue000\ue001\ue000"
+    held = F.replace(F.col("kept_bytes"), F.encode(F.lit(own), "UTF-8"), F.encode(F.lit(mark), "UTF-8"))
+    cut = F.replace(F.replace(F.make_valid_utf8(held.cast("string")), F.lit(own), F.lit("")), F.lit(mark), F.lit(own))
+    changed = remove_repeated_passages(rows, ROW).where("n_removed > 0").select(ROW, cut.alias("__text"))
+    text = F.coalesce("__text", "text")
+    return (rows.join(changed, ROW, "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
             .select(docs.columns))
 
 

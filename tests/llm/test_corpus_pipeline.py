@@ -48,3 +48,16 @@ def test_near_copies_from_80_percent_go(spark):
     for other, left in ((changed, {1}), (more, {1, 2})):
         docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
         assert {r.doc_id for r in dict(STAGES)["near dedup"](spark, docs, "").collect()} == left
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    random.seed(3)
+    passage, first, second, third = prose(80), prose(150), prose(150), prose(150)
+    rows = [(1, first), (1, second), (2, first + " more"), (1, f"{second[:50]} \ufffd {passage}"), (None, f"{passage} {third}")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    stages = dict(STAGES)
+    left = sorted(r.text for r in stages["near dedup"](spark, docs, "").collect())
+    assert left == sorted(t for _, t in rows if t != first + " more")
+    kept = docs.where("doc_id is null or doc_id = 1")
+    cut = {(r.doc_id, r.text) for r in stages["repeated passages"](spark, kept, "").collect()}
+    assert cut == {(1, first), (1, second), (1, f"{second[:50]} \ufffd "), (None, f" {third}")}
