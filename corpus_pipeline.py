@@ -8,15 +8,15 @@ start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.exact_dedup import exact_duplicates
+from marketlake.llm.exact_dedup import exact_duplicates, text_digest
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.queries import pack_documents, toxicity_model
 from marketlake.llm.scratch import Scratch
 from marketlake.llm.suffix_dedup import remove_repeated_passages
-from marketlake.llm.toxicity import score_toxicity
+from marketlake.llm.toxicity import drop_toxic_texts
 from marketlake.sources.landing import read_landing
 
 ROW = "__row"
@@ -30,28 +30,28 @@ def numbered(docs: DataFrame) -> DataFrame:
     return Scratch(docs.sparkSession, "numbered").save(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The numbered documents whose number is not in ``rejected``, no longer numbered."""
-    return rows.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    model = toxicity_model(docs, read_landing(spark, sf_dir, "labels"))
-    rows = numbered(docs)
-    return without(rows, score_toxicity(rows, model, ROW).where("score >= 0.5"))
+    return drop_toxic_texts(docs, toxicity_model(docs, read_landing(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The longest row of each group of equal texts, whatever the ids of its rows."""
-    rows = numbered(docs)
-    return without(rows, exact_duplicates(rows, ROW).where("not kept"))
+    """One row of each group of equal texts, also where equal rows share their id or have none."""
+    def key(sha256: Column) -> Column:
+        return F.concat_ws(" ", F.col("doc_id").cast("long").cast("string"), sha256).alias("key")
+
+    kept = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")))
+    # rows of one key are combined before the shuffle, so a row may arrive any number of times
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), F.xxhash64("text")))
+    rows = docs.groupBy(key(text_digest("text"))).agg(longest.alias("row"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each cluster of texts that share 80 % of their five-word shingles."""
     rows = numbered(docs)
-    return without(rows, near_duplicates(rows, ROW, percent=80, index_chunks=20).where("not kept"))
+    copies = near_duplicates(rows, ROW, percent=80, index_chunks=20).where("not kept").select(ROW)
+    return rows.join(copies, ROW, "left_anti").drop(ROW)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

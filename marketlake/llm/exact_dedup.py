@@ -138,6 +138,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = scratch.save(owned.mapInArrow(_chain, "entry long, `group` long"), "groups")
 
     members = scratch.save(index.select("id", "points", "entry", "text_sha256").join(groups, "entry"), "members")
+    scratch.drop("index", "groups")  # the texts are not needed again
     best = members.groupBy("group").agg(
         F.count("*").alias("group_size"),
         F.min(F.struct(F.col("id").isNull(), -F.col("points"), "id")).getField("id").alias("keep_id"))

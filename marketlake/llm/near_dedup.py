@@ -115,17 +115,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            "profiles")
     filled = profile.where("n_shingles > 0 and id is not null")
     # equal sets are one item from here on, named by its smallest id
-    first = filled.groupBy("set_hash").agg(F.min("id").alias("item"))
+    first = scratch.save(filled.groupBy("set_hash").agg(F.min("id").alias("item")), "items")
     keys = (filled.select(F.col("id").alias("item"), "keys").join(first.select("item"), "item", "left_semi")
             .select(F.explode("keys").alias("key"), "item"))
     family = candidate_families(keys, scratch)
+    sets = scratch.save(profile.drop("keys"), "sets")
+    scratch.drop("profiles")  # the keys are many and not needed again
     # the family table grows with the corpus, so it is never sent to every task, however small it is now
     members = (rows.hint("merge").join(family.withColumnRenamed("item", "id"), "id")
                .select("family", F.col("id").alias("item"), "text"))
     links = connected_components(set_links(members, percent, size), scratch, "links").toDF("item", "component")
     named = first.join(links, "item", "left").select("set_hash", F.coalesce("component", "item").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
-    return (profile.select("id", "n_shingles", "set_hash").join(named, "set_hash", "left")
+    return (sets.join(named, "set_hash", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))

@@ -171,3 +171,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(_score(sent), "id long, score double").withColumnRenamed("id", id_col)
+
+
+def _drop(model, column: int, limit: float):
+    def run(batches):
+        fitted = model.value
+        for batch in batches:
+            raw, offsets = text_bytes(batch.column(column))
+            yield batch.filter(pa.array([fitted.score(raw[a:b]) < limit for a, b in zip(offsets[:-1], offsets[1:])], pa.bool_()))
+    return run
+
+
+def drop_toxic_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns; ids play no part."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(_drop(sent, docs.columns.index(text_col), limit), docs.schema)
