@@ -25,6 +25,7 @@ from marketlake.llm.set_links import set_links
 from marketlake.llm.shingles import chunks, mix, shingles, text_bytes
 
 CHUNKS, WIDTH = 11, 10
+CHUNK_BYTES = 1 << 19  # texts hashed at once; every byte takes about a hundred while it is worked on
 
 
 @lru_cache
@@ -58,7 +59,7 @@ def _profile(size: int, count: int):
         for batch in batches:
             ids = batch.column(0)
             raw, offsets = text_bytes(batch.column(1))
-            for i, j in chunks(offsets):
+            for i, j in chunks(offsets, CHUNK_BYTES):
                 value, first = shingles(raw[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size)
                 sets = [np.unique(value[a:b]) for a, b in zip(first[:-1], first[1:])]
                 full = np.diff(first) > 0

@@ -177,8 +177,11 @@ def _drop(model, column: int, limit: float):
     def run(batches):
         fitted = model.value
         for batch in batches:
-            raw, offsets = text_bytes(batch.column(column))
-            yield batch.filter(pa.array([fitted.score(raw[a:b]) < limit for a, b in zip(offsets[:-1], offsets[1:])], pa.bool_()))
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                raw, offsets = text_bytes(part.column(column))
+                passes = [fitted.score(raw[a:b]) < limit for a, b in zip(offsets[:-1], offsets[1:])]
+                yield part.filter(pa.array(passes, pa.bool_()))
     return run
 
 
