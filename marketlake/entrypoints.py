@@ -25,10 +25,13 @@ from marketlake.plans import (
     preprocess,
     quality,
     reconcile,
+    settlement,
+    versions,
 )
 from marketlake.plans.layers import Marketplace
 from marketlake.plans.refresh import sources_fingerprint
 from marketlake.session import work_dir
+from marketlake.sources.landing import read_landing
 from marketlake.sources.warehouse import Warehouse
 
 
@@ -200,6 +203,18 @@ def payment_bridge(spark, source_dir):
     return reconcile.payment_bridge(m.fact_orders, m.fact_payments)
 
 
+def order_versions(spark, source_dir):
+    """Every changed version of every order, with the period in which it was the known one."""
+    return versions.order_versions(read_landing(spark, source_dir, "shop_orders"))
+
+
+def seller_settlement(spark, source_dir):
+    """What each seller is due per month, what was paid, and the open balance."""
+    m = marketplace(spark, source_dir)
+    return settlement.seller_settlement(m.clean_order_lines, m.clean_orders, read_landing(spark, source_dir, "seller_terms"),
+                                        read_landing(spark, source_dir, "seller_payouts"))
+
+
 def itemless_by_status(spark, source_dir):
     return reconcile.itemless_by_status(marketplace(spark, source_dir).fact_orders)
 

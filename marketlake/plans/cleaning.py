@@ -30,14 +30,9 @@ LNG_RANGE = (-74.0, -34.0)
 UNKNOWN_CATEGORY = "unknown"
 
 
-def clean_orders(raw_orders: DataFrame) -> DataFrame:
-    """One row per order: trimmed lower-case status, four times, delay in calendar days."""
-    src = raw_orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
-        "order_delivered_customer_date", "order_estimated_delivery_date", LANDED,
-    )
-    latest = dedupe_latest(src, ["order_id"], [LANDED])
-    typed = latest.select(
+def typed_orders(rows: DataFrame, *keep: str) -> DataFrame:
+    """Raw order rows with a trimmed lower-case status, four times and the delay in calendar days, and columns to ``keep``."""
+    typed = rows.select(
         "order_id",
         "customer_id",
         normalize_code("order_status").alias("order_status"),
@@ -45,10 +40,20 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
         parse_timestamp("order_approved_at").alias("approved_ts"),
         parse_timestamp("order_delivered_customer_date").alias("delivered_ts"),
         parse_timestamp("order_estimated_delivery_date").alias("estimated_delivery_ts"),
+        *keep,
     )
     return typed.withColumn("delivery_delay_days", days_between("delivered_ts", "estimated_delivery_ts"))
 
 
+def clean_orders(raw_orders: DataFrame) -> DataFrame:
+    """The newest version of each order, typed."""
+    src = raw_orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+        "order_delivered_customer_date", "order_estimated_delivery_date", LANDED,
+    )
+    return typed_orders(dedupe_latest(src, ["order_id"], [LANDED]))
+
+
 def _address(prefix: str) -> list:
     return [
         pad_key(f"{prefix}_zip_code_prefix").alias("zip_prefix"),

@@ -21,6 +21,8 @@ DEPENDS = {
     "dim_product": ["clean_products"],
     "fact_sales": ["clean_order_lines", "clean_orders", "clean_buyers"],
     "fact_orders": ["clean_orders", "clean_buyers", "clean_order_lines", "clean_payments", "clean_reviews"],
+    "order_versions": [],
+    "seller_settlement": ["clean_order_lines", "clean_orders"],
     "fact_payments": ["clean_payments", "clean_orders", "clean_buyers"],
     "kpi_monthly": ["fact_orders"],
     "kpi_headline": ["fact_orders"],

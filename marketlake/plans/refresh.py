@@ -24,13 +24,13 @@ TASKS = ("ingest_raw_layer", "build_clean_layer", "build_star_schema", "quality_
          "bad_review_model", "feature_ablation_study", "insight_datasets")
 
 
-def sources_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Hash of the landing files' paths, sizes and modification times."""
+def sources_fingerprint(spark: SparkSession, source_dir: str, kind: str = "parquet") -> str:
+    """Hash of the landing files' paths, sizes and modification times; ``kind`` is their extension."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in LANDING_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(landing_path(source_dir, name))
+        path = jvm.org.apache.hadoop.fs.Path(landing_path(source_dir, name, kind))
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
             parts.append(f"{name}:missing")

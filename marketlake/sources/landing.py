@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Mapping
 
@@ -26,9 +27,9 @@ INGEST_TS = "landed_at"
 SOURCE_FILE = "source_file"
 
 
-def landing_path(base: str, name: str) -> str:
-    """Location of one landing table under ``base`` (a Parquet file or folder)."""
-    return os.path.join(base, f"{name}.parquet")
+def landing_path(base: str, name: str, kind: str = "parquet") -> str:
+    """Location of one landing table under ``base``: a file or a folder of files of this kind."""
+    return os.path.join(base, f"{name}.{kind}")
 
 
 def read_landing(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,24 +62,23 @@ def read_all_landing(spark: SparkSession, base: str) -> LandingTables:
     return LandingTables(spark, base)
 
 
-def csv_scan_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Header CSV as all-string columns; quoted fields may hold newlines and doubled quotes.
+def csv_scan_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV as all-string columns, every value as it was delivered.
 
-    Multi-line CSV cannot be split inside a file, so large feeds should set
-    ``multiline=False`` when their fields are known to be single-line, or be
-    converted to Parquet once on landing.
+    Quoted fields may hold commas, line breaks and doubled quotes; blanks and
+    CR LF inside a field stay, and an empty field is NULL. A record with
+    too few or too many fields fails the read. Since a line break
+    may lie inside a field, one file is read by one task: large feeds should
+    arrive as several files in a folder, all with the same line ends.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", multiline).option("escape", '"').csv(path))
+    # named, since a detected line end would also replace the CR LF inside fields
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    line_end = "\r\n" if header and header[0].endswith("\r") else "\n"
+    return (spark.read.option("lineSep", line_end).option("header", True).option("inferSchema", False)
+            .option("mode", "FAILFAST").option("multiLine", True).option("escape", '"').csv(path))
 
 
-def with_lineage(df: DataFrame) -> DataFrame:
-    """Stamp each row with the time its file landed and the file's path.
-
-    The time is the file's modification time, not the clock of the run, so
-    loading the same files again yields identical rows.
-    """
-    return df.withColumns({
-        "_ingest_ts": F.col("_metadata.file_modification_time"),
-        "_source_file": F.col("_metadata.file_path"),
-    })
+def with_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Stamp each row with the time of its first load and the path of its file."""
+    return df.select("*", F.lit(loaded_at).cast("timestamp").alias("_ingest_ts"),
+                     F.col("_metadata.file_path").alias("_source_file"))

@@ -7,7 +7,7 @@ import decimal
 import math
 
 LANDING = ("shop_orders", "buyers", "merchants", "products", "category_names", "order_lines",
-           "order_payments", "order_reviews", "geo_points")
+           "order_payments", "order_reviews", "geo_points", "seller_terms", "seller_payouts")
 
 
 def duckdb_rows(source_dir: str, sql: str, tables=None) -> tuple[list[str], list[tuple]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from marketlake.functions import register_sql_functions
 from marketlake.sources import csv_scan_raw, missing_sources, with_lineage
 
@@ -10,10 +12,10 @@ def test_multiline_csv_keeps_text_and_lineage(spark, tmp_path):
     path = tmp_path / "reviews.csv"
     # a made-up review export: one quoted comment spans two lines and holds doubled quotes
     path.write_text('review_id,comment\nr1,"muito ""bom""\nchegou cedo"\nr2,\n', encoding="utf-8")
-    df = with_lineage(csv_scan_raw(spark, str(path)))
+    df = with_lineage(csv_scan_raw(spark, str(path)), dt.datetime(2020, 1, 2))
     rows = {r.review_id: r for r in df.collect()}
     assert rows["r1"].comment == 'muito "bom"\nchegou cedo' and rows["r2"].comment is None
-    assert rows["r1"]._source_file.endswith("reviews.csv") and rows["r1"]._ingest_ts is not None
+    assert rows["r1"]._source_file.endswith("reviews.csv") and rows["r1"]._ingest_ts == dt.datetime(2020, 1, 2)
     assert dict(df.dtypes)["comment"] == "string"
 
 
