@@ -18,6 +18,7 @@ from marketlake.plans import (
     evaluation,
     experiments,
     features,
+    increments,
     ingest,
     insights,
     kpis,
@@ -31,7 +32,7 @@ from marketlake.plans import (
 from marketlake.plans.layers import Marketplace
 from marketlake.plans.refresh import sources_fingerprint
 from marketlake.session import work_dir
-from marketlake.sources.landing import read_landing
+from marketlake.sources.landing import read_all_landing, read_landing
 from marketlake.sources.warehouse import Warehouse
 
 
@@ -551,6 +552,11 @@ def stream_raw_orders(spark, source_dir):
                       wh.path("_checkpoints", "raw_orders"), file_pattern="shop_orders*.parquet")
 
 
+def refresh_increments(spark, source_dir):
+    """Bring the order fact up to date from newly landed rows and report what each month changed."""
+    return increments.refresh_increments(warehouse_for(spark, source_dir), read_all_landing(spark, source_dir))
+
+
 def refresh_marketplace(spark, source_dir):
     """Ingest, clean, star schema and gate; models and insights only after a passed gate."""
     from marketlake.plans import refresh
