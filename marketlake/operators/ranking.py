@@ -2,16 +2,15 @@
 
 A window with no ``partitionBy`` moves every row into one task. These
 operators instead cut the ordering into ranges with fixed boundaries
-(approximate quantiles of the leading sort column, collected once as
-literals), number or sum the rows inside each range with a window
+(rows of a bounded sample, collected once as literals), number or sum the rows inside each range with a window
 partitioned by range, and add the totals of all earlier ranges from a tiny
 per-range aggregate. Because a row's range is a pure function of its
 values, every re-evaluation assigns the same range; boundaries only affect
 balance, so results are exact.
 
 Orderings are lists whose items are a column name or Column (ascending) or
-a ``(column, "desc")`` pair. The leading column must be numeric, a date or
-a timestamp, and the full ordering should be total (end with a unique key).
+a ``(column, "desc")`` pair. The full ordering should be total (end with a
+unique key); ties on its leading columns are then spread as well.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLE_PER_RANGE = 40
+
 
 def _spec(order) -> list[tuple[Column, bool]]:
     spec = []
@@ -37,21 +38,45 @@ def _sort(spec) -> list[Column]:
     return [c.desc() if d else c.asc() for c, d in spec]
 
 
+def _precedes(bound: Column, row: Sequence[Column], spec) -> Column:
+    """Whether a boundary (a struct of the leading sort values) comes before a row; NULLs sort as Spark sorts them."""
+    before = F.lit(False)
+    for i in range(len(row) - 1, -1, -1):
+        low, high = (row[i], bound[f"b{i}"]) if spec[i][1] else (bound[f"b{i}"], row[i])
+        smaller = F.coalesce(low < high, low.isNull() & high.isNotNull())
+        before = smaller | (bound[f"b{i}"].eqNullSafe(row[i]) & before)
+    return before
+
+
+def _literal(value, kind: str) -> str:
+    """A value as SQL text; its characters in hexadecimal, so none of them can end the literal."""
+    return f"CAST({'NULL' if value is None else f"CAST(X'{str(value).encode().hex()}' AS STRING)"} AS {kind})"
+
+
 def _with_range(df: DataFrame, spec, num_ranges: int | None) -> DataFrame:
-    """Add ``__rng``: the range of the row's leading sort value, monotone in the ordering."""
-    first, desc = spec[0]
+    """Add ``__rng``: the range of the row's sort values, monotone in the ordering.
+
+    Boundaries are rows of a bounded random sample. They hold as many leading
+    sort columns as it takes to tell them apart, so rows that tie
+    on the first column are still dealt to several ranges.
+    """
     parts = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = []
+    picked, width = [], 1
     if parts > 1:
-        probs = [i / parts for i in range(1, parts)]
-        found = df.select(F.percentile_approx(first, probs, 10000)).first()[0]
-        bounds = sorted(set(b for b in (found or []) if b is not None))
+        keys = df.select(*[c.alias(f"b{i}") for i, (c, _) in enumerate(spec)])
+        drawn = keys.orderBy(F.rand(17)).limit(SAMPLE_PER_RANGE * parts)
+        sample = drawn.orderBy(*_sort([(F.col(f"b{i}"), d) for i, (_, d) in enumerate(spec)])).collect()
+        picked = list(dict.fromkeys(tuple(sample[i * len(sample) // parts]) for i in range(1, parts) if sample))
+        while width < len(spec) and len({row[:width] for row in picked}) < len(picked):
+            width += 1
+    if not picked:
+        return df.withColumn("__rng", F.lit(0))
+    types = [field.dataType.simpleString() for field in keys.schema]
+    structs = ("named_struct(" + ", ".join(f"'b{i}', {_literal(v, t)}" for i, (v, t) in enumerate(zip(row[:width], types))) + ")"
+               for row in picked)
     # one literal array: the plan's depth does not depend on the number of ranges
-    below = F.lit(0)
-    if bounds:
-        below = F.coalesce(F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < first)), F.lit(0))
-    rng = (F.lit(len(bounds)) - below) if desc else below
-    return df.withColumn("__rng", rng)
+    bounds, row = F.expr(f"array({', '.join(structs)})"), [c for c, _ in spec[:width]]
+    return df.withColumn("__rng", F.size(F.filter(bounds, lambda b: _precedes(b, row, spec))))
 
 
 def with_running_totals(

@@ -50,8 +50,11 @@ ROWS = {
 FIGURES = [(2, 0, 0, 2), (0, 2, 0, 2), (2, 1, 0, 4), (0, 1, 1, 3)]
 
 
-def tables(spark, rows, before=13):
-    return {n: spark.createDataFrame([r for r in rows[n] if r[-1].month < before], s) for n, s in SCHEMAS.items()}
+def tables(spark, folder, rows, before=13):
+    for name, schema in SCHEMAS.items():
+        landed = spark.createDataFrame([r for r in rows[name] if r[-1].month < before], schema)
+        landed.coalesce(1).write.mode("append").parquet(f"{folder}/until-{before}/{name}")
+    return {name: spark.read.parquet(f"{folder}/until-{before}/{name}") for name in SCHEMAS}
 
 
 def rebuilt(raw):
@@ -67,7 +70,7 @@ def figures(report):
 def test_each_batch_equals_a_full_rebuild(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     for month in (1, 2, 3, 4):
-        raw = tables(spark, ROWS, month + 1)
+        raw = tables(spark, f"{tmp_path}/landing", ROWS, month + 1)
         assert figures(increments.refresh_increments(wh, raw)) == FIGURES[:month]
         fact = increments.order_fact(wh, raw)
         assert sorted(map(str, fact.collect())) == rebuilt(raw)
@@ -77,7 +80,7 @@ def test_each_batch_equals_a_full_rebuild(spark, tmp_path):
 
 
 def test_a_stopped_batch_is_done_once(spark, tmp_path, monkeypatch):
-    wh, raw = Warehouse(spark, str(tmp_path)), tables(spark, ROWS)
+    wh, raw = Warehouse(spark, str(tmp_path)), tables(spark, f"{tmp_path}/landing", ROWS)
     append, calls = wh.append, []
 
     def stop_at_third(*args):
@@ -95,9 +98,9 @@ def test_a_stopped_batch_is_done_once(spark, tmp_path, monkeypatch):
 
 def test_rows_that_land_late_in_an_applied_month(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
-    increments.refresh_increments(wh, tables(spark, ROWS, 4))
+    increments.refresh_increments(wh, tables(spark, f"{tmp_path}/landing", ROWS, 4))
     later = ROWS | {"order_lines": [*ROWS["order_lines"], line("c", at(2, 20))]}
-    raw = tables(spark, later)
+    raw = tables(spark, f"{tmp_path}/landing", later)
     report = figures(increments.refresh_increments(wh, raw))
     assert report == FIGURES and wh.read("increments", "commits").count() == 6  # February, March and April
     assert sorted(map(str, increments.order_fact(wh, raw).collect())) == rebuilt(raw)
