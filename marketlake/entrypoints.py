@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import (
     builds,
+    complaints,
+    drift,
     evaluation,
     experiments,
     features,
@@ -90,6 +92,11 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.run_gate(spark, quality.marketplace_checks(m), warehouse_for(spark, source_dir))
 
 
+def gate_findings(spark, source_dir):
+    """The order lines and orders to mend before the gate's reference and money checks can pass."""
+    return quality.gate_findings(marketplace(spark, source_dir))
+
+
 def check_history(spark, source_dir):
     """All recorded results of the quality gate, after one run if there are none yet."""
     wh = warehouse_for(spark, source_dir)
@@ -275,6 +282,12 @@ def category_summary(spark, source_dir):
     return insights.category_summary(category_quality(spark, source_dir))
 
 
+def complaint_terms(spark, source_dir):
+    """Words of complaints about orders with several items, against those with one."""
+    m = marketplace(spark, source_dir)
+    return complaints.complaint_terms(m.clean_reviews, m.fact_orders)
+
+
 def insight_datasets(spark, source_dir):
     """Build the six chart datasets and report each one's row count."""
     m = marketplace(spark, source_dir)
@@ -357,6 +370,11 @@ def check_no_leakage(spark, source_dir):
     return features.check_no_leakage(fs.extended, fs.m.clean_order_lines, fs.m.clean_reviews, fs.m.clean_orders)
 
 
+def feature_drift(spark, source_dir):
+    """How far each model input has moved from the training period, month by month."""
+    return drift.feature_drift(feature_set(spark, source_dir).base)
+
+
 def label_rate_by_distance(spark, source_dir):
     return insights.label_rate_by_distance(feature_set(spark, source_dir).base)
 

@@ -80,7 +80,7 @@ class Marketplace:
     # star schema
     @layer
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.spark)
+        return star.dim_date(self.clean_orders)
 
     @layer
     def dim_customer(self) -> DataFrame:

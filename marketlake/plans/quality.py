@@ -117,6 +117,27 @@ def run_gate(
     return out
 
 
+def gate_findings(m) -> DataFrame:
+    """The order lines and orders behind the gate's reference and money checks.
+
+    Each check's rows add up to its value: their number for the three
+    reference checks, the absolute sum of ``amount`` for the two money checks.
+    """
+    lines, facts = m.clean_order_lines, m.fact_orders
+    parents = {"lines_without_order": (m.clean_orders, "order_id"), "lines_without_product": (m.clean_products, "product_id"),
+               "lines_without_seller": (m.clean_merchants, "seller_id")}
+    found = [orphans(lines, parent, key).select(F.lit(name).alias("check_name"), "order_id", "order_item_id", F.col("price").alias("amount"))
+             for name, (parent, key) in parents.items()]
+    totals = m.fact_sales.groupBy("order_id").agg(F.sum("total_value").alias("items"))
+    gap = F.coalesce("order_value", F.lit(0)) - F.coalesce("items", F.lit(0))
+    unvalued = (F.col("items_qty") > 0) & F.col("order_value").isNull() & (F.col("paid_value") != 0)
+    orders = {"gmv_difference": facts.join(totals, "order_id", "left").withColumn("amount", gap).where("amount != 0"),
+              "bridge_residual": facts.where(unvalued).withColumn("amount", -F.col("paid_value"))}
+    found += [rows.select(F.lit(name).alias("check_name"), "order_id", F.lit(None).cast("int").alias("order_item_id"), "amount")
+              for name, rows in orders.items()]
+    return reduce(DataFrame.unionByName, [f.withColumn("amount", F.col("amount").cast("decimal(24,2)")) for f in found])
+
+
 def check_star_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts for the dimension primary keys and fact foreign keys."""
     parts = []

@@ -22,6 +22,9 @@ DEPENDS = {
     "fact_sales": ["clean_order_lines", "clean_orders", "clean_buyers"],
     "fact_orders": ["clean_orders", "clean_buyers", "clean_order_lines", "clean_payments", "clean_reviews"],
     "order_versions": [],
+    "complaint_terms": ["clean_reviews", "fact_orders"],
+    "feature_drift": ["base_features"],
+    "gate_findings": ["clean_order_lines", "clean_orders", "clean_products", "clean_merchants", "fact_orders", "fact_sales"],
     "seller_settlement": ["clean_order_lines", "clean_orders"],
     "fact_payments": ["clean_payments", "clean_orders", "clean_buyers"],
     "kpi_monthly": ["fact_orders"],

@@ -8,12 +8,12 @@ partitioning, so the chain of order-grain joins shuffles each input once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions import calendar_parts, date_series, days_between
+from marketlake.functions import calendar_parts, days_between
 
-# Calendar covered by dim_date: every day of the marketplace's trading years.
+# Days that dim_date always covers: the marketplace's first trading years.
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2018-12-31"
 
@@ -27,9 +27,15 @@ def positions(geo: DataFrame) -> DataFrame:
     return F.broadcast(geo.select("zip_prefix", "lat", "lng"))
 
 
-def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """One row per calendar day with year, quarter, month, names, weekday (Sunday = 1), weekend flag."""
-    days = date_series(spark, start, end, "date_key")
+def dim_date(orders: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """One row per calendar day with year, quarter, month, names, weekday (Sunday = 1), weekend flag.
+
+    Covers ``start`` to ``end``, and grows to whole years until every purchase has its day.
+    """
+    year = F.trunc("purchase_ts", "year")
+    span = orders.agg(F.least(F.to_date(F.lit(start)), F.min(year)).alias("first"),
+                      F.greatest(F.to_date(F.lit(end)), F.date_sub(F.add_months(F.max(year), 12), 1)).alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("date_key"))
     return days.select("date_key", *[c.alias(n) for n, c in calendar_parts("date_key").items()])
 
 

@@ -83,7 +83,13 @@ def test_fact_orders(spark):
 
 
 def test_calendar(spark):
-    days = star.dim_date(spark)
+    def bought(*days):
+        return spark.createDataFrame([(dt.datetime.fromisoformat(d),) for d in days], "purchase_ts timestamp_ntz")
+
+    assert star.dim_date(bought()).count() == 1096
+    grown = star.dim_date(bought("2019-03-01 23:59:59", "2017-01-01 00:00:00", "2014-12-31 00:00:00"))
+    assert grown.agg({"date_key": "min"}).first()[0] == dt.date(2014, 1, 1) and grown.count() == 1096 + 2 * 365 + 365
+    days = star.dim_date(bought("2018-12-31 23:00:00"))
     assert days.count() == 1096
     day = days.where("date_key = date '2017-11-24'").first()
     assert (day.quarter, day.month_name, day.day_name, day.day_of_week, day.is_weekend) == (4, "November", "Friday", 6, False)
