@@ -508,6 +508,11 @@ def compare_models(spark, source_dir):
     return experiments.compare_models(lab.warehouse.read("scores", "base_models"))
 
 
+def retraining_backtest(spark, source_dir):
+    """Whether monthly retraining of the final model would have paid off."""
+    return experiments.retraining_backtest(model_lab(spark, source_dir))
+
+
 def permutation_importance(spark, source_dir):
     return experiments.permutation_importance(model_lab(spark, source_dir))
 

@@ -38,13 +38,15 @@ def _sort(spec) -> list[Column]:
     return [c.desc() if d else c.asc() for c, d in spec]
 
 
-def _precedes(bound: Column, row: Sequence[Column], spec) -> Column:
-    """Whether a boundary (a struct of the leading sort values) comes before a row; NULLs sort as Spark sorts them."""
+def _precedes(bound: Column, row: Column, descending: Sequence[bool]) -> Column:
+    """Whether a boundary comes before a row, both structs of sort values; NULLs sort as Spark sorts them."""
     before = F.lit(False)
-    for i in range(len(row) - 1, -1, -1):
-        low, high = (row[i], bound[f"b{i}"]) if spec[i][1] else (bound[f"b{i}"], row[i])
-        smaller = F.coalesce(low < high, low.isNull() & high.isNotNull())
-        before = smaller | (bound[f"b{i}"].eqNullSafe(row[i]) & before)
+    for i in range(len(descending) - 1, -1, -1):
+        low, high = bound[f"b{i}"], row[f"b{i}"]
+        equal = low.eqNullSafe(high)
+        if descending[i]:
+            low, high = high, low
+        before = F.coalesce(low < high, low.isNull() & high.isNotNull()) | (equal & before)
     return before
 
 
@@ -75,8 +77,12 @@ def _with_range(df: DataFrame, spec, num_ranges: int | None) -> DataFrame:
     structs = ("named_struct(" + ", ".join(f"'b{i}', {_literal(v, t)}" for i, (v, t) in enumerate(zip(row[:width], types))) + ")"
                for row in picked)
     # one literal array: the plan's depth does not depend on the number of ranges
-    bounds, row = F.expr(f"array({', '.join(structs)})"), [c for c, _ in spec[:width]]
-    return df.withColumn("__rng", F.size(F.filter(bounds, lambda b: _precedes(b, row, spec))))
+    bounds = F.expr(f"array({', '.join(structs)})")
+    row = F.struct(*[c.alias(f"b{i}") for i, (c, _) in enumerate(spec[:width])])
+    descending = [d for _, d in spec[:width]]
+    # the row goes in as an argument: Catalyst loses track of columns that only a lambda names
+    passed = F.zip_with(bounds, F.array_repeat(row, len(picked)), lambda b, r: _precedes(b, r, descending))
+    return df.withColumn("__rng", F.size(F.filter(passed, lambda p: p)))
 
 
 def with_running_totals(

@@ -28,11 +28,14 @@ def _score_counts(scored: DataFrame, groups: Sequence[str], weight: str | None)
 
 def _descending_cumulative(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add cum_pos and cum_neg: weights of rows scoring at or above each distinct score."""
-    if groups:
-        w = (Window.partitionBy(*groups).orderBy(F.col("score").desc())
-             .rowsBetween(Window.unboundedPreceding, 0))
-        return counts.withColumns({"cum_pos": F.sum("pos").over(w), "cum_neg": F.sum("neg").over(w)})
-    return with_running_totals(counts, [("score", "desc")], {"cum_pos": "pos", "cum_neg": "neg"})
+    sums = {"cum_pos": "pos", "cum_neg": "neg"}
+    running = with_running_totals(counts, [*groups, ("score", "desc")], sums)
+    if not groups:
+        return running
+    # the sums run on over all groups, so that no task holds a whole one; take off what lies before each group
+    before = running.groupBy(*groups).agg(*[F.min(F.col(c) - F.col(n)).alias(f"before_{n}") for c, n in sums.items()])
+    return running.join(before, groups).withColumns({c: F.col(c) - F.col(f"before_{n}") for c, n in sums.items()}).drop(
+        *[f"before_{n}" for n in sums.values()])
 
 
 def ranking_metrics(scored: DataFrame, groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:

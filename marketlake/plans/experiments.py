@@ -19,7 +19,7 @@ from marketlake.operators import sample_n
 from marketlake.plans import evaluation as ev
 from marketlake.plans import models as md
 from marketlake.plans.features import CATEGORICAL_FEATURES, FEATURE_GROUPS, NUMERIC_FEATURES
-from marketlake.plans.preprocess import expanding_folds, temporal_split, validation_tail
+from marketlake.plans.preprocess import SPLIT_CUTOFF, expanding_folds, temporal_split, validation_tail
 
 HISTORY_LAYER = "audit"
 RUN_HISTORY = "run_history"
@@ -250,6 +250,39 @@ def operating_points(lab: ModelLab, sets=("base", "plus_seller_history", "all_fe
     return reduce(DataFrame.unionByName, parts)
 
 
+def retraining_backtest(lab: ModelLab, rounds: int = md.GBT_ROUNDS) -> DataFrame:
+    """Average precision per test month of the frozen final model and of one refitted on all rows before that month.
+
+    A month that starts at the cutoff has the same training rows for both, so
+    the frozen model stands for either.
+    """
+    dated = lab.features.where(F.col("date_key").isNotNull()).withColumn("month", F.trunc("date_key", "month"))
+    test = dated.where("split = 'test'")
+    months = [r.month for r in test.select("month").distinct().orderBy("month").collect()]  # one per calendar month
+    cutoff = dt.date.fromisoformat(SPLIT_CUTOFF)
+
+    def retrained(month: dt.date) -> md.FittedModel:
+        if month <= cutoff:
+            return frozen
+        known = lab.features.where(F.col("date_key") < F.lit(month))
+        return lab.stored_model(f"retrained_{month}_{rounds}", lambda: md.fit_boosted_trees(known, rounds=rounds))
+
+    frozen = (lab.final_model() if rounds == md.GBT_ROUNDS
+              else lab.stored_model(f"frozen_{rounds}", lambda: md.fit_boosted_trees(lab.train, rounds=rounds)))
+    fitted = md.fit_all([lambda m=m: retrained(m) for m in months], lab.parallelism)
+    keep = ("order_id", "label", "month")
+    parts = [frozen.score(test, keep).withColumn("model", F.lit("frozen"))]
+    parts += [model.score(test.where(F.col("month") == F.lit(m)), keep).withColumn("model", F.lit("retrained"))
+              for m, model in zip(months, fitted)]
+    scores = lab.stored_scores(f"retraining_{rounds}", lambda: reduce(DataFrame.unionByName, parts))
+    precision = ev.ranking_metrics(scores, ["month", "model"]).groupBy("month").pivot("model", ["frozen", "retrained"]).agg(
+        F.first("average_precision"))
+    sizes = test.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.avg("label").alias("bad_rate"))
+    return sizes.join(precision, "month", "left").select(
+        "month", "rows", "bad_rate", F.col("frozen").alias("frozen_average_precision"),
+        F.col("retrained").alias("retrained_average_precision"), (F.col("retrained") - F.col("frozen")).alias("gain"))
+
+
 def permutation_importance(lab: ModelLab, sample: int = PERMUTATION_SAMPLE,
                            repeats: int = PERMUTATION_REPEATS, seed: int = md.SEED, top: int = 15) -> DataFrame:
     """Mean drop in average precision when each raw input column is shuffled among sampled test rows.

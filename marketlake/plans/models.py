@@ -30,6 +30,8 @@ GBT_LEARNING_RATE = 0.05
 GBT_MIN_LEAF_ROWS = 20
 GBT_MAX_DEPTH = 5
 FOREST_TREES = 300
+MAX_BINS = 255
+DEEPEST_TREE = 30  # MLlib grows no deeper tree; the leaf size is the limit that counts
 FOREST_MIN_LEAF_ROWS = 20
 
 
@@ -54,6 +56,15 @@ def _prepared(train: DataFrame, numeric, categorical):
     return prep, rows.select("features", F.col("label").cast("double").alias("label"), "weight", *keep)
 
 
+def _fit_cached(estimator, rows: DataFrame):
+    """Fit on rows kept in memory for the many passes of tree learning, and release them."""
+    kept = rows.cache()
+    try:
+        return estimator.fit(kept)
+    finally:
+        kept.unpersist()
+
+
 def fit_logistic(train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES,
                  max_iter: int = 1000, c: float = 1.0) -> FittedModel:
     """Class-weighted logistic regression with an L2 penalty of inverse strength ``c``.
@@ -88,21 +99,25 @@ def fit_boosted_trees(train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
         extra = {"validationIndicatorCol": "is_holdout"}
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
                         stepSize=learning_rate, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows,
-                        maxBins=64, seed=seed, cacheNodeIds=True, validationTol=1e-7, **extra)
+                        maxBins=MAX_BINS, seed=seed, cacheNodeIds=True, validationTol=1e-7, **extra)
     params = {"rounds": rounds, "learning_rate": learning_rate, "min_leaf_rows": min_leaf_rows,
               "max_depth": max_depth, "seed": seed}
-    return FittedModel(name, prep, gbt.fit(rows.cache()), params)
+    return FittedModel(name, prep, _fit_cached(gbt, rows), params)
 
 
 def fit_random_forest(train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES,
                       trees: int = FOREST_TREES, min_leaf_rows: int = FOREST_MIN_LEAF_ROWS,
                       seed: int = SEED) -> FittedModel:
-    """Bootstrap forest with square-root feature sampling and class-balancing row weights."""
+    """Bootstrap forest with square-root feature sampling; trees grow until their leaves are small.
+
+    Rows weigh by class over all training rows, so the classes of each bootstrap sample weigh the same in expectation.
+    """
     prep, rows = _prepared(train, numeric, categorical)
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=trees,
                                 minInstancesPerNode=min_leaf_rows, featureSubsetStrategy="sqrt",
-                                bootstrap=True, subsamplingRate=1.0, maxDepth=12, seed=seed, cacheNodeIds=True)
-    return FittedModel("random_forest", prep, rf.fit(rows.cache()),
+                                bootstrap=True, subsamplingRate=1.0, maxDepth=DEEPEST_TREE,
+                                maxBins=MAX_BINS, seed=seed, cacheNodeIds=True)
+    return FittedModel("random_forest", prep, _fit_cached(rf, rows),
                        {"trees": trees, "min_leaf_rows": min_leaf_rows, "seed": seed})
 
 
