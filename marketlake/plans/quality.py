@@ -77,8 +77,8 @@ def marketplace_checks(m) -> list[Check]:
 
 
 def buyers_with_position(buyers: DataFrame, geo: DataFrame) -> DataFrame:
-    """Percentage of buyer rows whose zip prefix has a position (geo is bounded by the key domain)."""
-    known = F.broadcast(geo.select(F.col("zip_prefix").alias("__z")).where(F.col("__z").isNotNull()))
+    """Percentage of buyer rows whose zip prefix has a position."""
+    known = geo.select(F.col("zip_prefix").alias("__z")).where(F.col("__z").isNotNull())
     joined = buyers.join(known, buyers["zip_prefix"] == known["__z"], "left")
     return joined.agg(100 * F.avg(F.col("__z").isNotNull().cast("double")))
 

@@ -19,12 +19,8 @@ CALENDAR_END = "2018-12-31"
 
 
 def positions(geo: DataFrame) -> DataFrame:
-    """Zip-prefix positions ready to broadcast.
-
-    A zip prefix is five digits, so this table has at most 100,001 rows
-    (about 10 MB) however many points the feed holds: a proven bound.
-    """
-    return F.broadcast(geo.select("zip_prefix", "lat", "lng"))
+    """Zip-prefix positions to join; Spark broadcasts them where their measured size allows it."""
+    return geo.select("zip_prefix", "lat", "lng")
 
 
 def dim_date(orders: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
