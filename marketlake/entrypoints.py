@@ -29,8 +29,10 @@ from marketlake.plans import (
     quality,
     reconcile,
     settlement,
+    unreadable,
     versions,
 )
+from marketlake.plans import sales_cube as cube
 from marketlake.plans.layers import Marketplace
 from marketlake.plans.refresh import sources_fingerprint
 from marketlake.session import work_dir
@@ -282,6 +284,22 @@ def category_summary(spark, source_dir):
     return insights.category_summary(category_quality(spark, source_dir))
 
 
+def sales_cube(spark, source_dir):
+    """Dashboard figures per month, state and category with all subtotals."""
+    m = marketplace(spark, source_dir)
+    return cube.sales_cube(m.fact_sales, m.fact_orders, m.dim_customer, m.dim_product)
+
+
+def customer_cohorts(spark, source_dir):
+    """Whether buyers come back, by the month of their first order."""
+    return cube.customer_cohorts(marketplace(spark, source_dir).fact_orders)
+
+
+def unreadable_values(spark, source_dir):
+    """The source values that cleaning cannot use, and since when they arrive."""
+    return unreadable.unreadable_values(read_all_landing(spark, source_dir))
+
+
 def complaint_terms(spark, source_dir):
     """Words of complaints about orders with several items, against those with one."""
     m = marketplace(spark, source_dir)

@@ -22,6 +22,8 @@ DEPENDS = {
     "fact_sales": ["clean_order_lines", "clean_orders", "clean_buyers"],
     "fact_orders": ["clean_orders", "clean_buyers", "clean_order_lines", "clean_payments", "clean_reviews"],
     "order_versions": [],
+    "sales_cube": ["fact_sales", "dim_customer", "dim_product", "fact_orders"],
+    "customer_cohorts": ["fact_orders"],
     "complaint_terms": ["clean_reviews", "fact_orders"],
     "feature_drift": ["base_features"],
     "gate_findings": ["clean_order_lines", "clean_orders", "clean_products", "clean_merchants", "fact_orders", "fact_sales"],
