@@ -589,8 +589,9 @@ def stream_raw_orders(spark, source_dir):
     from marketlake.streaming import stream_raw_orders as run_stream
 
     wh = warehouse_for(spark, source_dir)
-    return run_stream(spark, source_dir, wh.path("raw_stream", "shop_orders"),
-                      wh.path("_checkpoints", "raw_orders"), file_pattern="shop_orders*.parquet")
+    # a pattern for files and for folders of part files
+    return run_stream(spark, f"{source_dir}/shop_orders*.parquet", wh.path("raw_stream", "shop_orders"),
+                      wh.path("_checkpoints", "raw_orders"))
 
 
 def refresh_increments(spark, source_dir):

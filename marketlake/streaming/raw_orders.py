@@ -25,8 +25,8 @@ def start_raw_stream(
 ) -> StreamingQuery:
     """Start appending new landing files under ``source`` to the Parquet table at ``table_path``.
 
-    ``source`` is a landing folder; ``file_pattern`` restricts it to matching
-    file names. ``schema`` defaults to the schema of the files already
+    ``source`` is a landing folder, or a pattern of files and folders;
+    ``file_pattern`` restricts it to matching file names. ``schema`` defaults to the schema of the files already
     landed. Columns and values are kept unchanged: nothing is filtered,
     typed or deduplicated.
     """

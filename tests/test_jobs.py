@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake import entrypoints as E
 from marketlake.plans.quality import Check, QualityGateError, run_gate
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming import start_raw_stream, stream_raw_orders
@@ -53,3 +54,12 @@ def test_stream_restart_keeps_every_row_once(spark, tmp_path):
         out = stream_raw_orders(spark, str(flat), table, ckpt, file_pattern="orders_*.parquet")
     got = sorted((r.order_id, r.order_status) for r in out.collect())
     assert got == [("a", "created"), ("a", "created"), ("b", "shipped"), ("c", "delivered"), ("d", None)]
+
+
+def test_stream_reads_files_and_folders_of_part_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    rows = spark.range(10).selectExpr("cast(id as string) order_id")
+    rows.repartition(3).write.parquet(str(landing / "shop_orders.parquet"))
+    rows.repartition(1).write.parquet(str(landing / "buyers.parquet"))
+    for _ in range(2):  # the second run finds nothing new
+        assert E.stream_raw_orders(spark, str(landing)).count() == 10
