@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from marketlake.llm.quality import COUNTS, judge_quality
+from marketlake.llm.quality import COUNTS, judge_quality, least_path_length
 
 BLANK = "\x20\x09-\x0d"
 
@@ -54,3 +54,12 @@ def test_forest_on_held_out_texts(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert judge_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int")).count() == 0
+
+
+def test_every_labelled_row_sets_the_limit(spark):
+    # of 30,000 good rows 300 may be lost; only all rows together tell 300 from 301
+    rows = spark.range(30_200).selectExpr("int(id < 30000) label", "case when id < 300 then 1.0D when id < 301 then 2.0D "
+                                          "when id < 30000 then 5.0D else 1.0D end path_length")
+    assert least_path_length(rows, 0.01) == 2.0
+    assert least_path_length(rows.where("label = 1"), 0.01) == 2.0
+    assert least_path_length(rows.where("label = 0"), 0.01) == 0.0
