@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from marketlake.plans import models
+from marketlake.plans import boosting, models
 from marketlake.plans.boosting import TreeSettings, fit_boosted_trees
 
 
@@ -54,6 +54,19 @@ def test_models_fitted_together_share_jobs_and_equal_those_fitted_alone(spark):
     assert sum((p >= 0.5) == r[0] for p, r in zip(together[0], rows)) > 0.99 * len(rows)
 
 
+def test_few_rows_need_no_job_per_level_and_give_the_trees_of_many_tasks(spark, monkeypatch):
+    rows, table = made_up_rows(spark)
+    settings = [TreeSettings(60, 0.1, 20, 3, ("a", "b", "c")), TreeSettings(8, 0.3, 20, 2, ("c", "a"))]
+    values = [[r[i] for r in rows] for i in (2, 3, 4)]
+    spark.sparkContext.setJobGroup("few-rows", "")
+    whole = [m.probability(values) for m in fit_boosted_trees(table, ["a", "b"], {"c": 3}, settings)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-rows")) <= 8  # 60 trees of 3 levels
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
+    shared = [m.probability(values) for m in fit_boosted_trees(table, ["a", "b"], {"c": 3}, settings)]
+    assert all(abs(p - q).max() < 1e-4 for p, q in zip(whole, shared))
+
+
 def test_stored_model_scores_alike(spark, tmp_path):
     rows = spark.range(400).selectExpr("string(id) order_id", "int(id % 3 = 0) label", "if(id % 7 = 0, null, id % 3) x",
                                        "if(id % 5 = 0, null, string(id % 4)) kind")
