@@ -67,6 +67,15 @@ def test_few_rows_need_no_job_per_level_and_give_the_trees_of_many_tasks(spark,
     assert all(abs(p - q).max() < 1e-4 for p, q in zip(whole, shared))
 
 
+def test_more_rows_than_a_small_shop_has_need_no_job_per_level(spark):
+    table = spark.range(60_000).selectExpr("double(id % 3 = 0) label", "1.0D weight", "double(id % 50) a")
+    spark.sparkContext.setJobGroup("many-rows", "")
+    [model] = fit_boosted_trees(table, ["a"], {}, [TreeSettings(10, 0.1, 20, 3, ("a",))])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-rows")) <= 8  # 10 trees of 3 levels
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.trees.leaf.any()
+
+
 def test_stored_model_scores_alike(spark, tmp_path):
     rows = spark.range(400).selectExpr("string(id) order_id", "int(id % 3 = 0) label", "if(id % 7 = 0, null, id % 3) x",
                                        "if(id % 5 = 0, null, string(id % 4)) kind")
