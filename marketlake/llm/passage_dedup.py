@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.scratch import Scratch
-from marketlake.llm.set_links import set_links
+from marketlake.llm.set_links import by_rare_shingles, set_links
 from marketlake.llm.shingles import chunks, mix, text_bytes, words
 
 WORDS, RUN, SIZE, BANDS = 20, 30, 5, 2
@@ -164,8 +164,10 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # equal paragraphs are named by their first; only that one is compared with others
     group = met.where("item = first")
     wanted = group.where("differ").groupBy("doc").agg(
-        F.collect_list(F.struct("key", "item", "begin", "end")).alias("wanted"))
+        F.collect_set(F.struct("key", "item", "begin", "end")).alias("wanted"))
     texts = rows.join(wanted, "doc").select("text", "wanted").mapInArrow(_cut, "family long, item long, text string")
+    # a common phrase marks very many paragraphs that have nothing else in common
+    texts = by_rare_shingles(scratch.save(texts, "texts"), percent, SIZE)
     # a paragraph filed in two ways may have two names
     names = met.groupBy("item").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("a", "b")
     links = connected_components(set_links(texts, percent, SIZE).union(names), scratch).toDF("first", "component")
